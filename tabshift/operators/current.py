@@ -29,7 +29,8 @@ def _same(a: Column, b: Column, fields: list[str]) -> Column:
     return reduce(lambda x, y: x & y, [a[f].eqNullSafe(b[f]) for f in fields])
 
 
-def _reduce(df: DataFrame, key: str, time_col: str, source_col: str | None) -> DataFrame:
+def _reduce(df: DataFrame, key: str, time_col: str, source_col: str | None,
+            extra_aggs: tuple = ()) -> DataFrame:
     rest = [c for c in df.columns if c not in (key, time_col)]
     newest_first = F.negative(F.unix_micros(F.col(time_col)))
     aggs = [
@@ -39,7 +40,7 @@ def _reduce(df: DataFrame, key: str, time_col: str, source_col: str | None) -> D
     if source_col is not None:
         aggs += [F.max(F.col(source_col).cast("int")).alias(_SRC_HI),
                  F.min(F.col(source_col).cast("int")).alias(_SRC_LO)]
-    grouped = df.groupBy(key).agg(*aggs)
+    grouped = df.groupBy(key).agg(*aggs, *extra_aggs)
     conflict = ~_same(F.col(_HI), F.col(_LO), rest)
     if source_col is not None:
         conflict = conflict | (F.col(_SRC_HI) != F.col(_SRC_LO))
@@ -95,3 +96,24 @@ def current_passengers(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
 def current_labelled(labelled: DataFrame) -> DataFrame:
     """Current record of every passenger of the labelled roster alone."""
     return latest_records(labelled.select(*ROSTER_COLUMNS))
+
+
+def repeat_report(df: DataFrame, key: str = "passenger_id", time_col: str = "recorded_at") -> DataFrame:
+    """One row: rows, keys, exact repeat rows, corrected keys and conflicting keys.
+
+    A corrected key has two or more different records; a conflicting key has
+    different records tied at its greatest time.  Nulls compare equal.
+    """
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = _reduce(distinct.drop("__copies"), key, time_col, None,
+                      extra_aggs=(F.count(F.lit(1)).alias("__variants"),))
+    key_totals = per_key.agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.count_if(F.col("__variants") >= 2).alias("corrected"),
+        F.count_if(F.col("__conflict")).alias("conflicts"))
+    rows = distinct.agg(F.sum("__copies")).scalar()
+    repeat_rows = distinct.agg(F.sum(F.col("__copies") - 1)).scalar()
+    return key_totals.select(
+        F.coalesce(rows, F.lit(0)).cast("long").alias("rows"), F.col("passengers").cast("long"),
+        F.coalesce(repeat_rows, F.lit(0)).cast("long").alias("repeat_rows"),
+        F.col("corrected").cast("long"), F.col("conflicts").cast("long"))

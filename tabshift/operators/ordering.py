@@ -63,10 +63,11 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], out_col: str = "o
     numbered = tagged.join(F.broadcast(offsets), _P).withColumn(
         out_col, F.col(_OFF) + F.col(_M) - F.col(_M0))
     if partition_by:
-        starts = numbered.groupBy(*partition_by).agg(F.min(out_col).alias("__start"))
-        numbered = (numbered.join(starts, [numbered[c].eqNullSafe(starts[c]) for c in partition_by])
-                    .select(*[numbered[c] for c in numbered.columns],
-                            F.col("__start"))
+        renamed = [f"__g{i}" for i in range(len(partition_by))]
+        starts = numbered.groupBy(*[F.col(c).alias(r) for c, r in zip(partition_by, renamed)]).agg(
+            F.min(out_col).alias("__start"))
+        cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(partition_by, renamed)]
+        numbered = (numbered.join(starts, cond)
                     .withColumn(out_col, F.col(out_col) - F.col("__start")))
     return numbered.select(*df.columns, out_col)
 
