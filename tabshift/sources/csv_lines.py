@@ -71,13 +71,19 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     ``lines``; lines of files without a header are left out.  Valid lines
     carry their fields as a name-to-text map in ``fields``.
     """
-    prepared = lines.select("file_name", "line_no", "line",
+    prepared = lines.select("file_name", "line_no", "line")
+    if headers is None:
+        headers = prepared.filter(F.col("line_no") == 1).select(
+            "file_name", _strip_cr(F.col("line")).alias("header"))
+    return classify_with_header(prepared.join(headers, "file_name"))
+
+
+def classify_with_header(lines: DataFrame) -> DataFrame:
+    """Like :func:`classify_lines` for lines that already carry their file's ``header``."""
+    prepared = lines.select("file_name", "line_no", "line", "header",
                             F.col("line").endswith("\r").alias("crlf"),
                             _strip_cr(F.col("line")).alias("text"))
-    if headers is None:
-        headers = prepared.filter(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
-    headers = headers.select("file_name", "header", split_fields(F.col("header")).alias("names"))
-    joined = prepared.join(headers, "file_name")
+    joined = prepared.withColumn("names", split_fields(F.col("header")))
     is_header = F.col("line_no") == 1
     skipped = (F.col("text") == "") | (F.col("text") == F.col("header"))
     fields = F.when(~is_header & ~skipped, split_fields(F.col("text")))
