@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tabshift.sources.csv_lines import classify_with_header, quarantined_lines, typed_rows
+from tabshift.sources.csv_lines import OUTPUT_COLUMNS, classify_with_header, quarantined_lines, typed_rows
 from tabshift.streaming.batches import batch_writer, read_log
 from tabshift.streaming.rosters import fresh_work_folder
 
@@ -71,7 +71,6 @@ def run_csv_stream(spark: SparkSession, folder: str, work: str) -> None:
 
 def csv_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw CSV lines and return the typed rows once all lines are in."""
-    from tabshift.sources.csv_lines import OUTPUT_COLUMNS
     work = fresh_work_folder(spark, "csv-ingest")
     run_csv_stream(spark, root, work)
     schema = ("file_name string, line_no long, passenger_id long, survived int, pclass int, name string, "
