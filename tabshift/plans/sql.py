@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference SQL kept beside each job.
+"""Shared SQL fragments for the DuckDB checks kept beside each job.
 
 The jobs are Spark DataFrame code; these SQL texts state, for DuckDB over the
 same tables, what some jobs return, and the tests compare the two.

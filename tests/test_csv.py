@@ -47,7 +47,7 @@ def parse(text):
             i = j + 1
 
 
-def reference(root):
+def expected_from_lines(root):
     con = duckdb.connect()
     rows = con.execute(f"SELECT file_name, line_no, line FROM read_parquet('{root}/roster_csv_lines.parquet')").fetchall()
     files = {}
@@ -91,9 +91,9 @@ def reference(root):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_ingest_and_report_match_reference(spark, scale):
+def test_ingest_and_report_match_line_parser(spark, scale):
     root = data_root(scale)
-    want_rows, want_report = reference(root)
+    want_rows, want_report = expected_from_lines(root)
     got = {(r[0], r[1]): tuple(r[2:]) for r in csv_jobs.roster_csv_ingest(spark, root).collect()}
     assert got == want_rows
     rep = {r.file_name: dict(has_label=r.has_label, data_lines=r.data_lines, valid=r.valid,
