@@ -11,6 +11,7 @@ the smallest id of all.  Everything is DataFrame work; lines are compared by 128
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,15 +87,15 @@ class LineStore:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = 10, batches: int = 3) -> DataFrame:
-    """One row per document: doc_id, text without repeated lines, n_lines and n_dropped.
+                        min_chars: int = 10, batches: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """Per document: doc_id, text without repeated lines, n_lines, n_dropped, and the columns ``carry``.
 
     A line goes if its key has ``min_chars`` characters or more and a document with a smaller id
     holds it too; lines that only repeat inside one document stay.  A missing or empty text is one
     empty line.  Rows without an id take no part; rows that share an id count as one document, and
     each keeps its own text less the positions dropped from either.
     """
-    texts = texts_by_id(docs, id_col, text_col)
+    texts = texts_by_id(docs, id_col, text_col, carry)
     cuts = texts.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     cuts = sorted({int(c) for c in cuts})
     store, repeated = LineStore(texts.sparkSession), []
@@ -118,7 +119,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return marked.select(
         "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.octet_length("marks").cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"), *carry)
 
 
 def line_dedup_digest(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 import atexit
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabshift.session import checkpoint_dir
@@ -25,13 +26,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def texts_by_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id and text of every document with an id; a missing text is empty.
+def texts_by_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """Id and text of every document with an id, and the columns ``carry``; a missing text is empty.
 
     Other columns are left out, so their names cannot clash with those an operator adds.
     """
     return docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carry)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -64,3 +65,13 @@ def remove_made(paths: list[str] | None = None) -> None:
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """``path``, or ``name`` in the folder that TOKENIZER_DIR names on every machine."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0
+
+
+def hash_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, the same ones each time, whatever their order and partitions."""
+    return df.orderBy(F.xxhash64(id_col), id_col).limit(rows)
