@@ -33,8 +33,9 @@ PRE_TOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A blank followed by visible text always starts a new pre-token.
 CHUNK_START = re.compile(r" (?=\S)")
-# Encoded words, and chunks, that a worker keeps between batches; beyond it the store starts anew.
-CACHE_ENTRIES = 800_000
+# Words, chunks and token pairs that a worker keeps between batches; a full store starts anew.
+CACHE_ENTRIES = 300_000
+TEXTS_AT_ONCE = 500
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -100,6 +101,8 @@ class TrieEncoder:
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """Encodings of distinct words, each shared prefix computed once."""
+        if len(self.known_seams) > CACHE_ENTRIES:
+            self.known_seams.clear()
         out, before = {}, b""
         last = [-1]  # last[n]: last token of the encoding of the current word's first n bytes
         token_id, holds, known = self.token_id.get, self.holds, self.known_seams.get
@@ -200,8 +203,10 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         encoder = text_encoder(path)
         for pdf in batches:
             gc.disable()  # nothing here is cyclic, and the kept words make each collection slow
-            ids = list(encoder.encode(pdf["text"].tolist()))
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "ids": ids, "decoded": map(encoder.decode, ids)})
+            for start in range(0, len(pdf), TEXTS_AT_ONCE):
+                part = pdf.iloc[start:start + TEXTS_AT_ONCE]
+                ids = list(encoder.encode(part["text"].tolist()))
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids, "decoded": map(encoder.decode, ids)})
             gc.enable()
     return texts_by_id(docs, id_col, text_col).mapInPandas(run, "doc_id long, ids binary, decoded string")
 
