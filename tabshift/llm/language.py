@@ -160,7 +160,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang string, score double")
     def run(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) if model else (UNKNOWN, 0.0) for t in texts], columns=["lang", "score"])
-    return run(F.coalesce(text, F.lit("")))
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))  # else a filter on it runs it twice
 
 
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:

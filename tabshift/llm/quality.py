@@ -107,7 +107,7 @@ def quality_of(text: Column, model: QualityModel | None) -> Column:
         if model is None or texts.empty:
             return pd.Series(1.0, index=texts.index)
         return pd.Series(model.score(np.stack([features(t) for t in texts])))
-    return run(F.coalesce(text, F.lit("")))
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))  # else a filter on it runs it twice
 
 
 def quality_predictions(spark: SparkSession, root: str) -> DataFrame:
