@@ -1,10 +1,10 @@
 """Missing-value filling: exact and approximate medians, constants.
 
 Spark's exact ``median``/``percentile`` aggregates hold all of a group's
-values in one task's memory.  ``exact_medians`` instead sorts the values of
-all columns (and groups) together with range partitioning, numbers them, and
-keeps the middle one or two per column: exact, and no group is ever gathered
-in one place.
+values in one task's memory.  ``exact_medians`` instead counts the rows per
+distinct value, which pre-aggregates before the shuffle, and takes running
+counts over the range-partitioned values: exact, no group is ever gathered in
+one place, and a value that most rows share is a single row of the sort.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabshift.operators.ordering import with_ordinal
+from tabshift.operators.ordering import with_running_sum
 
 
 def exact_medians(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (),
@@ -31,15 +31,17 @@ def exact_medians(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str]
             .select(*groups, F.col("__cell.__name").alias(name_col), F.col("__cell.__v").alias("__v"))
             .filter(F.col("__v").isNotNull()))
     keys = [name_col, *groups]
-    placed = with_ordinal(long, [F.col("__v")], "__pos", partition_by=keys)
+    counts = long.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    placed = with_running_sum(counts, [F.col(c) for c in [*keys, "__v"]], {"__before": "__c"})
     renamed = [f"__k{i}" for i in range(len(keys))]
-    sizes = long.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
-        F.count(F.lit(1)).alias("__n"))
+    sizes = placed.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
+        F.sum("__c").alias("__n"), F.min("__before").alias("__start"))
     lo = F.floor((F.col("__n") - 1) / 2)
     hi = F.ceil((F.col("__n") - 1) / 2)
-    middle = (placed.join(sizes, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
-              .filter((F.col("__pos") == lo) | (F.col("__pos") == hi)))
-    return middle.groupBy(*keys).agg(F.avg("__v").alias(median_col))
+    first = F.col("__before") - F.col("__start")
+    middle = placed.join(sizes, [F.col(k).eqNullSafe(F.col(r)) for k, r in zip(keys, renamed)])
+    at = [F.max(F.when((first <= place) & (place < first + F.col("__c")), F.col("__v"))) for place in (lo, hi)]
+    return middle.groupBy(*keys).agg(((at[0] + at[1]) / 2).alias(median_col))
 
 
 def fill_values(medians: DataFrame, cols: Sequence[str], name_col: str = "column_name",

@@ -84,8 +84,10 @@ def csv_field(col: str, kind: str) -> F.Column:
     """
     c = F.col(col)
     if kind == "double":
-        whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-        text = F.when(whole, c.cast("long").cast("string")).otherwise(c.cast("string"))
+        text = c.cast("string")  # shortest digits, with an exponent below 1e-3 and from 1e7 on
+        text = (F.when((c == F.rint(c)) & (F.abs(c) < 1e37), text.try_cast("decimal(38,0)").cast("string"))
+                .when(F.abs(c) >= 1e7, F.rtrim(text.try_cast("decimal(38,10)").cast("string"), F.lit("0")))
+                .otherwise(F.replace(text, F.lit(".0E"), F.lit("E"))))
     elif kind == "string":
         needs = c.rlike('[,"\r\n]')
         text = F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))

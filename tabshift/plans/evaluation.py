@@ -72,7 +72,11 @@ def column_shift_auc(spark: SparkSession, root: str) -> DataFrame:
         .select("is_test", "__c.column_name", "__c.value")
     aucs = roc_auc(long, "is_test", "value", group_cols=["column_name"],
                    positives_col="unlabelled_n", negatives_col="labelled_n")
-    return aucs.select("column_name", "labelled_n", "unlabelled_n", "auc")
+    # A column without any value has no AUC row of its own.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, NUMERIC_FEATURES))).alias("column_name"))
+    return names.join(aucs, "column_name", "left").select(
+        "column_name", F.coalesce("labelled_n", F.lit(0)).alias("labelled_n"),
+        F.coalesce("unlabelled_n", F.lit(0)).alias("unlabelled_n"), "auc")
 
 
 def id_origin_auc(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,8 @@ for one quote, and only a comma or the line end may follow it.  A data line
 is valid when it has the header's field count and its numeric fields parse;
 empty fields are null and other text is kept exactly.
 
-Splitting a line into fields is the one step done in Python (the standard
-``csv`` module in strict mode, vectorised over Arrow batches); header
+Splitting a line into fields is the one step done in Python (one pattern per
+field, vectorised over Arrow batches, for fields of any length); header
 matching, type checks, casts and the per-file report are Spark expressions.
 The header of each file is joined to its lines by file name, so files are
 processed in parallel and a large file is spread over many tasks.
@@ -18,7 +18,7 @@ processed in parallel and a large file is spread over many tasks.
 
 from __future__ import annotations
 
-import csv
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,16 +42,22 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# A quoted or a bare field, and the comma or line end behind it.
+_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"|([^",][^,]*|))(,|\Z)')
+
+
 def _split(line: str):
-    if line is None:
-        return None
-    try:
-        rows = list(csv.reader([line], strict=True, doublequote=True, quotechar='"', delimiter=","))
-    except csv.Error:
-        return None
-    if len(rows) != 1:
-        return None
-    return rows[0]
+    if not line:
+        return None if line is None else []
+    fields, at, more = [], 0, True
+    while more:
+        found = _FIELD.match(line, at)
+        if found is None:
+            return None
+        quoted, bare, more = found.groups()
+        fields.append(bare if quoted is None else quoted.replace('""', '"'))
+        at = found.end()
+    return fields
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -61,7 +67,7 @@ def split_fields(lines: pd.Series) -> pd.Series:
 
 
 def _strip_cr(col: Column) -> Column:
-    return F.regexp_replace(col, r"\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -100,7 +106,8 @@ def classify_with_header(lines: DataFrame) -> DataFrame:
 
     numbers_ok = F.lit(True)
     for name in INTEGER_FIELDS:
-        numbers_ok = numbers_ok & F.coalesce(value(name).rlike(_INTEGER), F.lit(False))
+        fits = value(name).try_cast(_TYPES[FIELD_COLUMNS[name]]).isNotNull()
+        numbers_ok = numbers_ok & F.coalesce(value(name).rlike(_INTEGER) & fits, F.lit(False))
     for name in DECIMAL_FIELDS:
         numbers_ok = numbers_ok & (is_empty(name) | F.coalesce(value(name).rlike(_DECIMAL), F.lit(False)))
     has_label = F.array_contains(F.col("names"), "Survived")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabshift.sources.csv_lines import OUTPUT_COLUMNS, classify_with_header, quarantined_lines, typed_rows
 from tabshift.streaming.batches import batch_writer, read_log
-from tabshift.streaming.rosters import fresh_work_folder
+from tabshift.streaming.rosters import FILES_PER_BATCH, fresh_work_folder
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
 STATE_SCHEMA = "header string, pending string"
@@ -61,8 +61,8 @@ def _write_classified(rows_base: str, quarantine_base: str):
 
 def run_csv_stream(spark: SparkSession, folder: str, work: str) -> None:
     """Ingest every available ``roster_csv_lines`` file in ``folder``."""
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "roster_csv_lines*.parquet")
-             .option("maxFilesPerTrigger", 1).parquet(folder))
+    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+             .parquet(f"{folder.rstrip('/')}/roster_csv_lines*.parquet"))
     q = (lines_with_headers(lines).writeStream
          .foreachBatch(_write_classified(f"{work}/rows", f"{work}/quarantine"))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())

@@ -46,10 +46,14 @@ CHANGE_SCHEMA = ("passenger_id long, seq long, present boolean, "
 STATE_SCHEMA = "latest long, tops string, sources int, seq long, current string"
 
 
+# Most files of a table that one micro-batch takes.
+FILES_PER_BATCH = 1000
+
+
 def roster_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
-    """Stream the files of one roster table found in ``folder``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+    """Stream one roster table of ``folder``, stored as single files or as folders of part files."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
 def both_rosters_stream(spark: SparkSession, labelled_dir: str, unlabelled_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def both_rosters_stream(spark: SparkSession, labelled_dir: str, unlabelled_dir:
 
 
 def _table_schema(spark: SparkSession, folder: str, table: str):
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).schema
+    return spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
 
 
 def _clean(value):
