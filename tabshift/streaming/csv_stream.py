@@ -59,9 +59,9 @@ def _write_classified(rows_base: str, quarantine_base: str):
     return write
 
 
-def run_csv_stream(spark: SparkSession, folder: str, work: str) -> None:
+def run_csv_stream(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Ingest every available ``roster_csv_lines`` file in ``folder``."""
-    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(f"{folder.rstrip('/')}/roster_csv_lines*.parquet"))
     q = (lines_with_headers(lines).writeStream
          .foreachBatch(_write_classified(f"{work}/rows", f"{work}/quarantine"))

@@ -50,17 +50,20 @@ STATE_SCHEMA = "latest long, tops string, sources int, seq long, current string"
 FILES_PER_BATCH = 1000
 
 
-def roster_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+def roster_stream(spark: SparkSession, folder: str, table: str, schema,
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream one roster table of ``folder``, stored as single files or as folders of part files."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
-def both_rosters_stream(spark: SparkSession, labelled_dir: str, unlabelled_dir: str) -> DataFrame:
+def both_rosters_stream(spark: SparkSession, labelled_dir: str, unlabelled_dir: str,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Records of both rosters as one stream with ``is_labelled``."""
-    lab = roster_stream(spark, labelled_dir, "roster_labelled", _table_schema(spark, labelled_dir, "roster_labelled"))
+    lab = roster_stream(spark, labelled_dir, "roster_labelled",
+                        _table_schema(spark, labelled_dir, "roster_labelled"), files_per_batch)
     unl = roster_stream(spark, unlabelled_dir, "roster_unlabelled",
-                        _table_schema(spark, unlabelled_dir, "roster_unlabelled"))
+                        _table_schema(spark, unlabelled_dir, "roster_unlabelled"), files_per_batch)
     lab = lab.select(*ROSTER_COLUMNS).withColumn("is_labelled", F.lit(True))
     unl = (unl.withColumn("survived", F.lit(None).cast("int")).select(*ROSTER_COLUMNS)
            .withColumn("is_labelled", F.lit(False)))
@@ -164,9 +167,10 @@ def ticket_counts_from_changes(changes: DataFrame) -> DataFrame:
                         ("passengers", "labelled", "unlabelled", "died", "lived")])
 
 
-def run_roster_changes(spark: SparkSession, labelled_dir: str, unlabelled_dir: str, work: str) -> str:
+def run_roster_changes(spark: SparkSession, labelled_dir: str, unlabelled_dir: str, work: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> str:
     """Process every available roster file into the change log under ``work``."""
-    _run(passenger_changes(both_rosters_stream(spark, labelled_dir, unlabelled_dir)),
+    _run(passenger_changes(both_rosters_stream(spark, labelled_dir, unlabelled_dir, files_per_batch)),
          f"{work}/changes", f"{work}/checkpoint-changes")
     return f"{work}/changes"
 

@@ -36,7 +36,7 @@ def split_folder(spark):
 def test_upsert_and_counts_match_batch(spark, split_folder):
     root = data_root("odd")
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    log = rosters.run_roster_changes(spark, split_folder, split_folder, work)
+    log = rosters.run_roster_changes(spark, split_folder, split_folder, work, files_per_batch=1)
     changes = read_log(spark, log, rosters.CHANGE_SCHEMA)
     assert changes.select("batch_id").distinct().count() > 1
     cols = passengers.roster_current(spark, root).columns
@@ -48,13 +48,13 @@ def test_upsert_and_counts_match_batch(spark, split_folder):
 
 def test_restart_continues_without_repeats(spark, split_folder):
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    records = rosters.both_rosters_stream(spark, split_folder, split_folder)
+    records = rosters.both_rosters_stream(spark, split_folder, split_folder, files_per_batch=1)
     sink = rosters.batch_writer(f"{work}/changes")
     q = (rosters.passenger_changes(records).writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{work}/ck").trigger(processingTime="1 second").start())
     time.sleep(3)
     q.stop()
-    log = rosters.run_roster_changes(spark, split_folder, split_folder, work)
+    log = rosters.run_roster_changes(spark, split_folder, split_folder, work, files_per_batch=1)
     changes = read_log(spark, log, rosters.CHANGE_SCHEMA)
     root = data_root("odd")
     cols = passengers.roster_current(spark, root).columns
@@ -90,7 +90,7 @@ def test_csv_stream_with_late_headers(spark):
     from tabshift.plans import csv_jobs
     from tabshift.streaming import csv_stream
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    csv_stream.run_csv_stream(spark, folder, work)
+    csv_stream.run_csv_stream(spark, folder, work, files_per_batch=1)
     got = read_log(spark, f"{work}/rows").drop("batch_id")
     same(got, csv_jobs.roster_csv_ingest(spark, root))
     assert csv_stream.csv_lines_stream_ingest(spark, data_root("sf0.001")).count() == \
