@@ -61,6 +61,24 @@ def latest_records(df: DataFrame, key: str = "passenger_id", time_col: str = "re
         F.col(f"{_HI}.t").alias(time_col)).select(*df.columns)
 
 
+def latest_or_conflict(df: DataFrame, key: str = "passenger_id", time_col: str = "recorded_at",
+                       source_col: str | None = None) -> DataFrame:
+    """One row per key, conflicting keys included; also works on a stream.
+
+    ``reason`` is null for a current record.  For a conflicting key it names the conflict, the row is the
+    greatest of its latest records, and ``tied`` is the smallest, if that is another one.
+    """
+    rest = [c for c in df.columns if c not in (key, time_col)]
+    reduced = _reduce(df, key, time_col, source_col)
+    reason = F.when(F.col("__conflict"), F.lit("tied_latest"))
+    if source_col is not None:
+        reason = F.when(F.col(_SRC_HI) != F.col(_SRC_LO), F.lit("several_sources")).otherwise(reason)
+    other = F.struct(*[F.col(f"{_LO}.{c}").alias(c) for c in rest], F.col(f"{_LO}.__t").alias(time_col))
+    latest = [F.col(f"{_HI}.{c}").alias(c) for c in rest] + [F.col(f"{_HI}.t").alias(time_col)]
+    return reduced.select(key, *latest, reason.alias("reason"),
+                          F.when(~_same(F.col(_HI), F.col(_LO), rest), other).alias("tied"))
+
+
 def conflicting_records(df: DataFrame, key: str = "passenger_id", time_col: str = "recorded_at",
                         source_col: str | None = None) -> DataFrame:
     """The latest records of conflicting keys, each distinct record once, with a reason."""

@@ -70,6 +70,11 @@ def _strip_cr(col: Column) -> Column:
     return F.regexp_replace(col, r"\r\z", "")
 
 
+def headers_of(lines: DataFrame) -> DataFrame:
+    """Line 1 of each file, as ``file_name`` and ``header``."""
+    return lines.filter(F.col("line_no") == 1).select("file_name", _strip_cr(F.col("line")).alias("header"))
+
+
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Label every line: header, skipped, valid, field_count or bad_number.
 
@@ -79,8 +84,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     """
     prepared = lines.select("file_name", "line_no", "line")
     if headers is None:
-        headers = prepared.filter(F.col("line_no") == 1).select(
-            "file_name", _strip_cr(F.col("line")).alias("header"))
+        headers = headers_of(prepared)
     return classify_with_header(prepared.join(headers, "file_name"))
 
 

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in double columns: missing is NULL everywhere."""
     doubles = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
     if not doubles:
@@ -36,12 +36,12 @@ def _nan_to_null(df: DataFrame) -> DataFrame:
 
 def roster_labelled(spark: SparkSession, root: str) -> DataFrame:
     """Records of passengers whose outcome is known."""
-    return _nan_to_null(read_table(spark, root, "roster_labelled"))
+    return nan_to_null(read_table(spark, root, "roster_labelled"))
 
 
 def roster_unlabelled(spark: SparkSession, root: str) -> DataFrame:
     """Records of passengers to be scored; no ``survived`` column."""
-    return _nan_to_null(read_table(spark, root, "roster_unlabelled"))
+    return nan_to_null(read_table(spark, root, "roster_unlabelled"))
 
 
 def hometowns(spark: SparkSession, root: str) -> DataFrame:

@@ -1,79 +1,61 @@
 """Streaming ingest of raw roster CSV lines.
 
-A file's header (line 1) may arrive after some of its data lines.  A
-stateful operator keyed by file name keeps the header once seen and holds
-the file's earlier lines only until it arrives; every line then leaves with
-its header and is classified by the same rules as the batch ingest.  State is
-checkpointed, and each micro-batch is written once, so a restart neither
-loses nor repeats a line.
+A file's header (line 1) may arrive after some of its data lines.  Each micro-batch adds the headers that
+it brings to a table with one row per file, and joins its lines, and those still waiting, with that table.
+Lines with a header are parsed by the rules of the batch ingest; the others wait for the next batch.
+Every table is written once per micro-batch, so a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tabshift.sources.csv_lines import OUTPUT_COLUMNS, classify_with_header, quarantined_lines, typed_rows
-from tabshift.streaming.batches import batch_writer, read_log
-from tabshift.streaming.rosters import FILES_PER_BATCH, fresh_work_folder
+from tabshift.sources.csv_lines import classify_with_header, headers_of, quarantined_lines, typed_rows
+from tabshift.streaming.batches import read_batch, read_log, upsert_batch, write_batch
+from tabshift.streaming.rosters import FILES_PER_BATCH, fresh_work_folder, run_available
 
 LINE_SCHEMA = "file_name string, line_no long, line string"
-STATE_SCHEMA = "header string, pending string"
-OUT_SCHEMA = "file_name string, line_no long, line string, header string"
-
-
-def _attach_header(key, batches, state):
-    header, pending = (state.get if state.exists else (None, "[]"))
-    held = json.loads(pending)
-    arrived = []
-    for pdf in batches:
-        arrived.extend(pdf[["line_no", "line"]].itertuples(index=False, name=None))
-    for no, line in arrived:
-        if int(no) == 1:
-            header = line[:-1] if line.endswith("\r") else line
-    ready = [(int(n), l) for n, l in held + arrived] if header is not None else []
-    held = [] if header is not None else held + [(int(n), l) for n, l in arrived]
-    state.update((header, json.dumps(held)))
-    if ready:
-        yield pd.DataFrame({"file_name": [key[0]] * len(ready), "line_no": [n for n, _ in ready],
-                            "line": [l for _, l in ready], "header": [header] * len(ready)})
-
+ROW_SCHEMA = ("file_name string, line_no long, passenger_id long, survived int, pclass int, name string, "
+              "sex string, age double, sibsp int, parch int, ticket string, fare double, cabin string, "
+              "embarked string")
+# Parts into which the lines of one file are split for the join with its header.
+FILE_PARTS = 32
 
-def lines_with_headers(lines: DataFrame) -> DataFrame:
-    """Stream of lines, each released together with its file's header."""
-    return lines.groupBy("file_name").applyInPandasWithState(
-        _attach_header, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
+def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line with its file's ``header``, null if unknown; a long file is spread over several tasks."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1)))
+    part = F.pmod(F.xxhash64("line_no"), F.lit(FILE_PARTS)).cast("int")
+    return (lines.withColumn("__part", part)
+            .join(headers.withColumn("__part", parts), ["file_name", "__part"], "left").drop("__part"))
 
-def _write_classified(rows_base: str, quarantine_base: str):
-    write_rows, write_bad = batch_writer(rows_base), batch_writer(quarantine_base)
 
+def _ingest(work: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_with_header(batch)
-        write_rows(typed_rows(classified), batch_id)
-        write_bad(quarantined_lines(classified), batch_id)
+        spark = batch.sparkSession
+        upsert_batch(headers_of(batch).dropDuplicates(["file_name"]), f"{work}/headers", batch_id, "file_name")
+        lines = batch
+        if batch_id > 0:
+            lines = lines.unionByName(read_batch(spark, f"{work}/waiting", batch_id - 1))
+        matched = with_header(lines, read_batch(spark, f"{work}/headers", batch_id))
+        classified = classify_with_header(matched.where("header IS NOT NULL")).persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(typed_rows(classified), f"{work}/rows", batch_id)
+        write_batch(quarantined_lines(classified), f"{work}/quarantine", batch_id)
+        classified.unpersist()
+        write_batch(matched.where("header IS NULL").drop("header"), f"{work}/waiting", batch_id)
     return write
 
 
-def run_csv_stream(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-    """Ingest every available ``roster_csv_lines`` file in ``folder``."""
+def run_csv_stream(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Ingest every available ``roster_csv_lines`` file in ``folder``; returns all typed rows under ``work``."""
     lines = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
              .parquet(f"{folder.rstrip('/')}/roster_csv_lines*.parquet"))
-    q = (lines_with_headers(lines).writeStream
-         .foreachBatch(_write_classified(f"{work}/rows", f"{work}/quarantine"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_available(lines, _ingest(work), f"{work}/checkpoint", mode="append")
+    return read_log(spark, f"{work}/rows", ROW_SCHEMA)
 
 
-def csv_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def csv_lines_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the raw CSV lines and return the typed rows once all lines are in."""
-    work = fresh_work_folder(spark, "csv-ingest")
-    run_csv_stream(spark, root, work)
-    schema = ("file_name string, line_no long, passenger_id long, survived int, pclass int, name string, "
-              "sex string, age double, sibsp int, parch int, ticket string, fare double, cabin string, "
-              "embarked string")
-    return read_log(spark, f"{work}/rows", schema).select(*OUTPUT_COLUMNS)
+    return run_csv_stream(spark, root, work or fresh_work_folder(spark, "csv-ingest"))

@@ -1,224 +1,116 @@
 """Structured Streaming jobs over roster records.
 
-Roster records arrive as files.  ``passenger_changes`` keeps, per passenger,
-the state needed to know its current record: the greatest record time seen,
-up to two distinct records at that time (two means a conflict) and which
-rosters the passenger came from.  The state lives in the checkpointed state
-store, so a restart resumes exactly where the last committed batch ended.
-Whenever a passenger's current record changes (a newer record, a conflict, a
-record from the other roster) the operator emits a change row with the new
-record and the previous one's ticket key, so downstream tables can be updated
-incrementally.  Late records older than the current one only update the
-source flags; they never replace a newer record.
-
-Sinks go through ``batches.batch_writer``, which writes each micro-batch
-once, so a replayed batch after a restart is not written twice.
+Roster records arrive as files.  Per passenger the stream keeps its greatest and smallest record among
+those with the latest time, by the same aggregation as the batch job, so a late record never replaces a
+newer one and different records with the same time show up as a conflict.  The state lives in the
+checkpointed state store; every micro-batch puts the passengers that it touched into a table by key.
+
+Each job takes a ``work`` folder for its table and checkpoint.  Run again with the same folder, it goes on
+where it stopped; without one it starts in a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tabshift.functions.text import indicator, trailing_digits
+from tabshift.functions.text import indicator
+from tabshift.operators.current import latest_or_conflict, stack_rosters
 from tabshift.operators.logistic import LogisticModel
 from tabshift.plans.passengers import labelled_passengers
 from tabshift.plans.survival import fit_survival_model
+from tabshift.plans.tickets import ticket_group_summary_of
 from tabshift.session import checkpoint_dir
-from tabshift.sources.tables import ROSTER_COLUMNS
-from tabshift.streaming.batches import batch_writer, read_log
-
-RECORD_FIELDS = ["is_labelled", "survived", "pclass", "name", "sex", "age", "sibsp", "parch",
-                 "ticket", "fare", "cabin", "embarked", "recorded_us", "ticket_key"]
-_RECORD_TYPES = {"is_labelled": "boolean", "survived": "int", "pclass": "int", "name": "string",
-                 "sex": "string", "age": "double", "sibsp": "int", "parch": "int", "ticket": "string",
-                 "fare": "double", "cabin": "string", "embarked": "string", "recorded_us": "long",
-                 "ticket_key": "string"}
-CHANGE_SCHEMA = ("passenger_id long, seq long, present boolean, "
-                 + ", ".join(f"{c} {_RECORD_TYPES[c]}" for c in RECORD_FIELDS)
-                 + ", prev_present boolean, prev_ticket_key string, prev_is_labelled boolean, "
-                   "prev_survived int")
-STATE_SCHEMA = "latest long, tops string, sources int, seq long, current string"
-
+from tabshift.sources.tables import ROSTER_COLUMNS, nan_to_null
+from tabshift.streaming.batches import read_newest, table_writer, write_batch
 
 # Most files of a table that one micro-batch takes.
 FILES_PER_BATCH = 1000
 
 
-def roster_stream(spark: SparkSession, folder: str, table: str, schema,
+def roster_stream(spark: SparkSession, folder: str, table: str,
                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream one roster table of ``folder``, stored as single files or as folders of part files."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
+    files = f"{folder.rstrip('/')}/{table}*.parquet"
+    return nan_to_null(spark.readStream.schema(spark.read.parquet(files).schema)
+                       .option("maxFilesPerTrigger", files_per_batch).parquet(files))
 
 
-def both_rosters_stream(spark: SparkSession, labelled_dir: str, unlabelled_dir: str,
-                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def both_rosters_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Records of both rosters as one stream with ``is_labelled``."""
-    lab = roster_stream(spark, labelled_dir, "roster_labelled",
-                        _table_schema(spark, labelled_dir, "roster_labelled"), files_per_batch)
-    unl = roster_stream(spark, unlabelled_dir, "roster_unlabelled",
-                        _table_schema(spark, unlabelled_dir, "roster_unlabelled"), files_per_batch)
-    lab = lab.select(*ROSTER_COLUMNS).withColumn("is_labelled", F.lit(True))
-    unl = (unl.withColumn("survived", F.lit(None).cast("int")).select(*ROSTER_COLUMNS)
-           .withColumn("is_labelled", F.lit(False)))
-    return lab.unionByName(unl)
-
-
-def _table_schema(spark: SparkSession, folder: str, table: str):
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
-
-
-def _clean(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and value != value:
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _advance(key, batches, state):
-    """Fold new records of one passenger into its state; emit a change if its current record moved."""
-    if state.exists:
-        latest, tops_json, sources, seq, current_json = state.get
-        tops = [tuple(t) for t in json.loads(tops_json)]
-    else:
-        latest, tops, sources, seq, current_json = None, [], 0, 0, "null"
-    for pdf in batches:
-        for rec in pdf[RECORD_FIELDS].itertuples(index=False, name=None):
-            rec = tuple(_clean(v) for v in rec)
-            sources |= 1 if rec[0] else 2
-            t = rec[RECORD_FIELDS.index("recorded_us")]
-            if latest is None or t > latest:
-                latest, tops = t, [rec]
-            elif t == latest and rec not in tops and len(tops) < 2:
-                tops.append(rec)
-    present = len(tops) == 1 and sources in (1, 2)
-    current = list(tops[0]) if present else None
-    previous = json.loads(current_json)
-    changed = current != previous
-    if changed:
-        seq += 1
-    state.update((latest, json.dumps([list(t) for t in tops]), sources, seq, json.dumps(current)))
-    if not changed:
-        return
-    out = {"passenger_id": [key[0]], "seq": [seq], "present": [present]}
-    for i, name in enumerate(RECORD_FIELDS):
-        out[name] = [current[i] if current else None]
-    kidx, lidx, sidx = (RECORD_FIELDS.index(c) for c in ("ticket_key", "is_labelled", "survived"))
-    out["prev_present"] = [previous is not None]
-    out["prev_ticket_key"] = [previous[kidx] if previous else None]
-    out["prev_is_labelled"] = [previous[lidx] if previous else None]
-    out["prev_survived"] = [previous[sidx] if previous else None]
-    yield pd.DataFrame(out)
-
-
-def passenger_changes(records: DataFrame) -> DataFrame:
-    """Stream of changes to passengers' current records (one stateful operator)."""
-    prepared = records.withColumns({"recorded_us": F.unix_micros("recorded_at"),
-                                    "ticket_key": trailing_digits("ticket")})
-    return prepared.select("passenger_id", *RECORD_FIELDS).groupBy("passenger_id").applyInPandasWithState(
-        _advance, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _run(query_df: DataFrame, sink_base: str, checkpoint: str) -> None:
-    q = (query_df.writeStream.foreachBatch(batch_writer(sink_base))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def current_from_changes(changes: DataFrame) -> DataFrame:
-    """The current roster: each passenger's latest change, if it holds a record."""
-    latest = changes.groupBy("passenger_id").agg(F.max_by(F.struct(*[c for c in changes.columns
-                                                                      if c != "passenger_id"]),
-                                                          F.col("seq")).alias("__c"))
-    rec = latest.select("passenger_id", "__c.*").filter(F.col("present"))
-    cols = [c if c != "recorded_at" else "recorded_us" for c in ROSTER_COLUMNS[1:]]
-    return rec.select("passenger_id", "is_labelled",
-                      *[F.timestamp_micros("recorded_us").alias("recorded_at") if c == "recorded_us"
-                        else F.col(c) for c in cols])
-
-
-def ticket_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Per ticket key: passenger and outcome counts, summed from +1/-1 change deltas."""
-    new = changes.filter(F.col("present")).select(
-        F.col("ticket_key"), F.lit(1).alias("d"), F.col("is_labelled").alias("lab"),
-        F.col("survived").alias("surv"))
-    old = changes.filter(F.col("prev_present")).select(
-        F.col("prev_ticket_key").alias("ticket_key"), F.lit(-1).alias("d"),
-        F.col("prev_is_labelled").alias("lab"), F.col("prev_survived").alias("surv"))
-    deltas = new.unionByName(old)
-    d = F.col("d")
-    sums = deltas.groupBy("ticket_key").agg(
-        F.sum(d).alias("passengers"),
-        F.sum(F.when(F.col("lab"), d).otherwise(0)).alias("labelled"),
-        F.sum(F.when(~F.col("lab"), d).otherwise(0)).alias("unlabelled"),
-        F.sum(F.when(F.col("lab") & (F.col("surv") == 0), d).otherwise(0)).alias("died"),
-        F.sum(F.when(F.col("lab") & (F.col("surv") == 1), d).otherwise(0)).alias("lived"))
-    return sums.filter(F.col("passengers") > 0).select(
-        "ticket_key", *[F.col(c).cast("long").alias(c) for c in
-                        ("passengers", "labelled", "unlabelled", "died", "lived")])
-
-
-def run_roster_changes(spark: SparkSession, labelled_dir: str, unlabelled_dir: str, work: str,
-                       files_per_batch: int = FILES_PER_BATCH) -> str:
-    """Process every available roster file into the change log under ``work``."""
-    _run(passenger_changes(both_rosters_stream(spark, labelled_dir, unlabelled_dir, files_per_batch)),
-         f"{work}/changes", f"{work}/checkpoint-changes")
-    return f"{work}/changes"
+    return stack_rosters(roster_stream(spark, folder, "roster_labelled", files_per_batch),
+                         roster_stream(spark, folder, "roster_unlabelled", files_per_batch))
 
 
 def fresh_work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for a stream's log and checkpoint, under the shared checkpoint folder."""
+    """A new folder for a stream's table and checkpoint, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def roster_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+def run_available(stream: DataFrame, write, checkpoint: str, mode: str = "update") -> None:
+    """Process all files that are there and stop."""
+    query = (stream.writeStream.outputMode(mode).foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def current_of(table: DataFrame) -> DataFrame:
+    """The current roster: passengers of the maintained table without a conflict."""
+    return table.where("reason IS NULL").drop("reason", "tied")
+
+
+def conflicts_of(table: DataFrame) -> DataFrame:
+    """The quarantine: the first and last of each conflicting passenger's latest records, with the reason."""
+    held = table.where("reason IS NOT NULL")
+    own = held.drop("tied")
+    other = held.where("tied IS NOT NULL").select("passenger_id", "reason", "tied.*")
+    return own.unionByName(other)
+
+
+def run_roster_upserts(spark: SparkSession, folder: str, work: str, files_per_batch: int = FILES_PER_BATCH,
+                       then=None) -> DataFrame:
+    """Bring the roster table under ``work`` up to date with the files in ``folder``; returns the table."""
+    records = both_rosters_stream(spark, folder, files_per_batch)
+    run_available(latest_or_conflict(records, source_col="is_labelled"),
+                  table_writer(f"{work}/roster", "passenger_id", then), f"{work}/checkpoint")
+    return read_newest(spark, f"{work}/roster")
+
+
+def roster_upsert_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream both rosters into the current-roster table; return the table once all records are in."""
-    work = fresh_work_folder(spark, "roster-upsert")
-    log = run_roster_changes(spark, root, root, work)
-    return current_from_changes(read_log(spark, log, CHANGE_SCHEMA))
+    return current_of(run_roster_upserts(spark, root, work or fresh_work_folder(spark, "roster-upsert")))
+
+
+def ticket_counts_stream(spark: SparkSession, root: str, work: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream both rosters, keeping the ticket groups' counts of current passengers up to date."""
+    work = work or fresh_work_folder(spark, "ticket-counts")
 
+    def count(table: DataFrame, batch_id: int) -> None:
+        write_batch(ticket_group_summary_of(current_of(table)), f"{work}/counts", batch_id)
 
-def ticket_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream both rosters, maintaining per-ticket-key counts of current passengers."""
-    work = fresh_work_folder(spark, "ticket-counts")
-    log = run_roster_changes(spark, root, root, work)
-    return ticket_counts_from_changes(read_log(spark, log, CHANGE_SCHEMA))
+    run_roster_upserts(spark, root, work, files_per_batch, then=count)
+    return read_newest(spark, f"{work}/counts")
 
 
-def scored_changes(changes: DataFrame, model: LogisticModel) -> DataFrame:
-    """Score each changed passenger's current record; missing features count as 0."""
-    feats = changes.withColumn("sex_int", indicator("sex", "male"))
+def scored_records(records: DataFrame, model: LogisticModel) -> DataFrame:
+    """Score each passenger's latest record; missing features count as 0, conflicts get no score."""
+    feats = records.withColumn("sex_int", indicator("sex", "male"))
     feats = feats.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in model.features})
-    prob = model.probability()
-    return feats.select("passenger_id", "seq", "present",
-                        F.when(F.col("present"), prob).alias("probability"),
-                        F.when(F.col("present"), (prob > 0.5).cast("int")).alias("survived"))
+    scored = feats.select("passenger_id", F.when(F.col("reason").isNull(), model.probability()).alias("probability"))
+    return scored.withColumn("survived", (F.col("probability") > 0.5).cast("int"))
 
 
-def unlabelled_scoring_stream(spark: SparkSession, root: str) -> DataFrame:
+def unlabelled_scoring_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Score unlabelled records as they stream in with a model fit beforehand on the labelled roster."""
     model, _ = fit_survival_model(labelled_passengers(spark, root))
-    work = fresh_work_folder(spark, "unlabelled-scoring")
-    schema = _table_schema(spark, root, "roster_unlabelled")
-    records = (roster_stream(spark, root, "roster_unlabelled", schema)
-               .withColumn("survived", F.lit(None).cast("int")).select(*ROSTER_COLUMNS)
-               .withColumn("is_labelled", F.lit(False)))
-    _run(scored_changes(passenger_changes(records), model), f"{work}/scores", f"{work}/checkpoint")
-    scores = read_log(spark, f"{work}/scores",
-                      "passenger_id long, seq long, present boolean, probability double, survived int")
-    latest = scores.groupBy("passenger_id").agg(
-        F.max_by(F.struct("present", "probability", "survived"), F.col("seq")).alias("__s"))
-    return latest.filter(F.col("__s.present")).select(
-        "passenger_id", F.col("__s.probability").alias("probability"), F.col("__s.survived").alias("survived"))
+    work = work or fresh_work_folder(spark, "unlabelled-scoring")
+    records = roster_stream(spark, root, "roster_unlabelled").select(*[c for c in ROSTER_COLUMNS if c != "survived"])
+    run_available(scored_records(latest_or_conflict(records), model),
+                  table_writer(f"{work}/scores", "passenger_id"), f"{work}/checkpoint")
+    return read_newest(spark, f"{work}/scores").where("probability IS NOT NULL")
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:
@@ -232,16 +124,9 @@ def hourly_counts(records: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_labelled")).alias("unlabelled_rows"))
 
 
-def hourly_record_counts(spark: SparkSession, root: str) -> DataFrame:
+def hourly_record_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream both rosters and count records per hour; return the final counts."""
-    work = fresh_work_folder(spark, "hourly-counts")
-    q = (hourly_counts(both_rosters_stream(spark, root, root)).writeStream.outputMode("update")
-         .foreachBatch(batch_writer(f"{work}/updates"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    updates = read_log(spark, f"{work}/updates",
-                       "window_start timestamp, labelled_rows long, unlabelled_rows long")
-    latest = updates.groupBy("window_start").agg(
-        F.max_by(F.struct("labelled_rows", "unlabelled_rows"), F.col("batch_id")).alias("__u"))
-    return latest.select("window_start", F.col("__u.labelled_rows").cast("long").alias("labelled_rows"),
-                         F.col("__u.unlabelled_rows").cast("long").alias("unlabelled_rows"))
+    work = work or fresh_work_folder(spark, "hourly-counts")
+    run_available(hourly_counts(both_rosters_stream(spark, root)),
+                  table_writer(f"{work}/hours", "window_start"), f"{work}/checkpoint")
+    return read_newest(spark, f"{work}/hours")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tabshift.operators.current import latest_or_conflict
 from tabshift.plans import passengers, tickets
 from tabshift.streaming import rosters
-from tabshift.streaming.batches import read_log
+from tabshift.streaming.batches import batch_ids, complete_attempt, read_newest, table_writer
 
 
 def same(a, b):
@@ -36,29 +37,49 @@ def split_folder(spark):
 def test_upsert_and_counts_match_batch(spark, split_folder):
     root = data_root("odd")
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    log = rosters.run_roster_changes(spark, split_folder, split_folder, work, files_per_batch=1)
-    changes = read_log(spark, log, rosters.CHANGE_SCHEMA)
-    assert changes.select("batch_id").distinct().count() > 1
-    cols = passengers.roster_current(spark, root).columns
-    same(rosters.current_from_changes(changes).select(*cols), passengers.roster_current(spark, root))
-    same(rosters.ticket_counts_from_changes(changes),
-         tickets.ticket_group_summary(spark, root).select(
-             "ticket_key", "passengers", "labelled", "unlabelled", "died", "lived"))
+    counts = rosters.ticket_counts_stream(spark, split_folder, work, files_per_batch=1)
+    same(counts, tickets.ticket_group_summary(spark, root).select(*counts.columns))
+    assert len(batch_ids(spark, f"{work}/roster")) > 1
+    table = read_newest(spark, f"{work}/roster")
+    current = passengers.roster_current(spark, root)
+    same(rosters.current_of(table).select(*current.columns), current)
+    conflicts = rosters.conflicts_of(table)
+    want = passengers.roster_conflicts(spark, root)
+    same(conflicts.select("passenger_id", "reason").distinct(), want.select("passenger_id", "reason").distinct())
+    assert conflicts.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_conflict_within_one_batch(spark):
+    """Two different records of one time, and a passenger of both rosters, first seen in the same batch."""
+    folder = tempfile.mkdtemp(prefix="tabshift-stream-")
+    row = spark.read.parquet(f"{data_root('sf0.001')}/roster_labelled.parquet").limit(1)
+    tied = row.unionByName(row.withColumn("fare", F.lit(-1.0)))
+    both = row.withColumn("passenger_id", F.lit(-5).cast("long"))
+    plain = row.withColumn("passenger_id", F.lit(-6).cast("long"))
+    tied.unionByName(both).unionByName(plain).write.parquet(f"{folder}/roster_labelled.parquet")
+    both.drop("survived").write.parquet(f"{folder}/roster_unlabelled.parquet")
+    table = rosters.run_roster_upserts(spark, folder, tempfile.mkdtemp(prefix="tabshift-work-"))
+    assert [r.passenger_id for r in rosters.current_of(table).collect()] == [-6]
+    reasons = sorted(r.reason for r in rosters.conflicts_of(table).collect())
+    assert reasons.count("tied_latest") == 2 and "several_sources" in reasons
 
 
 def test_restart_continues_without_repeats(spark, split_folder):
+    """Stop after at least one finished batch, then go on in the same folder."""
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    records = rosters.both_rosters_stream(spark, split_folder, split_folder, files_per_batch=1)
-    sink = rosters.batch_writer(f"{work}/changes")
-    q = (rosters.passenger_changes(records).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", f"{work}/ck").trigger(processingTime="1 second").start())
-    time.sleep(3)
-    q.stop()
-    log = rosters.run_roster_changes(spark, split_folder, split_folder, work, files_per_batch=1)
-    changes = read_log(spark, log, rosters.CHANGE_SCHEMA)
-    root = data_root("odd")
-    cols = passengers.roster_current(spark, root).columns
-    same(rosters.current_from_changes(changes).select(*cols), passengers.roster_current(spark, root))
+    records = rosters.both_rosters_stream(spark, split_folder, files_per_batch=1)
+    query = (latest_or_conflict(records, source_col="is_labelled").writeStream.outputMode("update")
+             .foreachBatch(table_writer(f"{work}/roster", "passenger_id"))
+             .option("checkpointLocation", f"{work}/checkpoint").start())
+    while complete_attempt(spark, f"{work}/roster", 0) is None:
+        assert query.isActive
+        time.sleep(0.1)
+    query.stop()
+    finished = len(batch_ids(spark, f"{work}/roster"))
+    table = rosters.run_roster_upserts(spark, split_folder, work, files_per_batch=1)
+    assert 1 <= finished < len(batch_ids(spark, f"{work}/roster"))
+    current = passengers.roster_current(spark, data_root("odd"))
+    same(rosters.current_of(table).select(*current.columns), current)
 
 
 def test_registered_stream_jobs(spark):
@@ -90,8 +111,7 @@ def test_csv_stream_with_late_headers(spark):
     from tabshift.plans import csv_jobs
     from tabshift.streaming import csv_stream
     work = tempfile.mkdtemp(prefix="tabshift-work-")
-    csv_stream.run_csv_stream(spark, folder, work, files_per_batch=1)
-    got = read_log(spark, f"{work}/rows").drop("batch_id")
+    got = csv_stream.run_csv_stream(spark, folder, work, files_per_batch=1)
     same(got, csv_jobs.roster_csv_ingest(spark, root))
     assert csv_stream.csv_lines_stream_ingest(spark, data_root("sf0.001")).count() == \
         csv_jobs.roster_csv_ingest(spark, data_root("sf0.001")).count()
