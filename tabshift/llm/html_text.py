@@ -30,20 +30,24 @@ CONTAINERS = set("html body main article section div center header footer nav as
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption caption legend summary hr option".split())
 # Opening one of these ends an open element of the same group.
 ENDED_BY_NEXT = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
-# What is never main text, by tag, role, or a word of the class or id.
+# What is no main text, by tag, role, or a whole class or id.
 SIDE_TAGS = set("nav aside footer form menu dialog search head".split())
 SIDE_ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
 SIDE_WORDS = set("nav navbar navigation menu breadcrumb breadcrumbs masthead footer sidebar ad ads advert adverts "
                  "advertisement banner promo sponsor sponsored cookie cookies consent gdpr notice notices popup modal "
                  "newsletter subscribe signup login share sharing social related comment comments disqus replies "
                  "widget widgets toolbar".split())
-HEADER = "header"
+# Words that may stand beside those in one class or id, as in site-footer; has-sidebar or comments-open only tell a state.
+PLACE_WORDS = set("site page global main primary secondary top bottom left right inner outer area list box bar block section "
+                  "wrap wrapper container content slot unit item items text body title link links button buttons".split())
+ARTICLE_WORDS = set("article articles post posts entry story".split())
+SIDE, NAMED, HEADER = "side", "named", "header"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DEEPEST = 100  # containers nested deeper belong to the one at this depth
 FIXED_PAGES = 5  # pages that have to agree before a text counts as template
@@ -61,12 +65,55 @@ class Node:
 
 @lru_cache(maxsize=4096)
 def described(tag: str, attributes: str) -> tuple[str, str]:
-    """(label, side) of an element; side is why it is no main text, or empty."""
-    found = {name.lower(): (value or "").strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    names = [w.lower() for w in WORDS.findall(found.get("class", "") + " " + found.get("id", ""))]
-    side = ("tag" if tag in SIDE_TAGS or "hidden" in found or found.get("role", "").lower() in SIDE_ROLES
-            or SIDE_WORDS.intersection(names) else HEADER if tag == HEADER or HEADER in names else "")
-    return ".".join([tag, *names[:2]]), side
+    """(label, side) of an element; side is why it may be no main text, or empty."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    names = [[w.lower() for w in WORDS.findall(name)] for name in f"{found.get('class', '')} {found.get('id', '')}".split()]
+    label = ".".join([tag, *[w for words in names for w in words][:2]])
+    if tag == "body":
+        return label, ""
+    if tag in SIDE_TAGS or "hidden" in found or found.get("role", "").lower() in SIDE_ROLES:
+        return label, SIDE
+    whole = [{w for w in words if len(w) > 1} for words in names]
+    unseen = found.get("aria-hidden", "").lower() == "true" or "visibility:hidden" in found.get("style", "").lower().replace(" ", "")
+    if unseen or any(w & SIDE_WORDS and w <= SIDE_WORDS | PLACE_WORDS | ARTICLE_WORDS for w in whole):
+        return label, NAMED
+    return label, HEADER if tag == HEADER or any(HEADER in w and w <= PLACE_WORDS | {HEADER} for w in whole) else ""
+
+
+def settle_names(root: Node) -> None:
+    """Decide which elements with the class, id or style of side matter are that.
+
+    Those that hold most of the page's prose or its article are not, nor is what they lie in, and none
+    is if the page has no other prose.
+    """
+    named: list[tuple[int, tuple[Node, ...]]] = []  # characters outside others of the kind, and the element below those around it
+    articles: list[tuple[bool, bool, int, tuple[Node, ...]]] = []
+
+    def prose(node: Node, around: tuple[Node, ...]) -> int:
+        if node.side == SIDE:
+            return 0
+        if node.side:
+            around = (*around, node)
+        chars = sum(prose(p, around) if isinstance(p, Node) else 0 if p.isspace() else len(p) for p in node.parts) - node.links
+        if node.tag in ("article", "main"):
+            articles.append((node.tag == "main", not node.side, chars, around))
+        if node.side:
+            named.append((chars, around))
+        return 0 if node.side else chars
+    rest = prose(root, ())
+    total = rest + sum(chars for chars, _ in named)
+    kept = {node for chars, around in named if chars > total / 2 for node in around}
+    if articles:
+        is_main, _, chars, around = max(articles, key=lambda x: x[:3])
+        if chars > 0 and (is_main or chars >= rest):
+            kept.update(around)
+    if rest <= 0 and not kept:
+        kept.update(around[-1] for _, around in named)
+    for _, around in named:
+        node = around[-1]
+        node.side = "" if node in kept else SIDE if node.side == NAMED else node.side
 
 
 def parse(page: str) -> Node:
@@ -113,13 +160,14 @@ def parse(page: str) -> Node:
             if tag != "hr":
                 stack.append(node)
     text(page[at:])
+    settle_names(root)
     return root
 
 
 def slot_texts(node: Node, found: dict[str, list], in_side: bool = False) -> dict[str, list]:
     """Per slot in page order: [CRC of its text, characters outside links, characters in links]."""
     sums = found.setdefault(node.slot, [0, 0, 0])
-    in_side = in_side or node.side == "tag"
+    in_side = in_side or node.side == SIDE
     for part in node.parts:
         if isinstance(part, Node):
             slot_texts(part, found, in_side)
@@ -179,13 +227,15 @@ def block_texts(node: Node, left_out: set[str], blocks: list[list[str]]) -> None
         if not isinstance(part, Node):
             blocks[-1].append(part)
         else:
-            if part.side != "tag" and part.slot not in left_out:
+            if part.side != SIDE and part.slot not in left_out:
                 block_texts(part, left_out, blocks)
             blocks.append([])
 
 
 def within(node: Node, slot: str) -> Iterator[Node]:
-    """Outermost elements of a slot, in page order."""
+    """Outermost elements of a slot, in page order, without side matter."""
+    if node.side == SIDE:
+        return
     if node.slot == slot and node.tag in CONTAINERS:
         yield node
     elif slot.startswith(node.slot):

@@ -48,6 +48,17 @@ def test_page_texts_leave_out_what_a_host_repeats(spark):
     assert (texts[8], texts[9], texts[10]) == ("", "", "plain text")
 
 
+def test_names_of_side_matter_never_discard_the_article():
+    text = "<p>The article of this page, told in full.</p>"
+    side = "<div class='site-footer'>Imprint</div><div id=comments><p>first!</p></div>"
+    for wrapper in ("<body class='has-sidebar'>", "<div class='content comments-open'>", "<div style='overflow:hidden'>",
+                    "<div aria-hidden=false>", "<div class=widget>", "<div class='has-header'>", "<div class=sidebar><article>",
+                    "<main class=notice>", "<div class=widget><div class=notice>"):
+        assert main_text(f"{wrapper}{text}{side}") == "The article of this page, told in full.", wrapper
+    assert main_text(f"<div>{text}</div><div hidden>secret</div><div class=sidebar><article>Teaser</article></div>") \
+        == "The article of this page, told in full."
+
+
 def test_deeply_nested_page():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after") == "deep\nafter"
 
