@@ -4,8 +4,9 @@ Pages of one host come from few templates.  Each page is outlined as a tree of i
 outlines of a host are aligned with its most common one by simple tree matching (Yang, 1991).  Over all
 pages of the host this shows, slot by slot, what is always the same (the template) and where text
 varies.  The slot that holds the article is found once per host, from all its pages, and read from
-every page; containers in it whose text never changes are template and left out, as are menus, forms,
-adverts, comments and the like, which HTML names by tag, role or class.
+every page, with what prose a page has beside it unless an article or main element marks its bounds.
+Text that never changes is template and left out, as are menus, forms, adverts, comments and the like,
+which HTML names by tag, role or class.
 
 A page whose layout does not fit its host's wrapper is judged by its own text alone.
 """
@@ -48,6 +49,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+WORD = re.compile(r"(?<![&#\w])[^\W_]")  # in a text with character references
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DEEPEST = 100  # containers nested deeper belong to the one at this depth
 FIXED_PAGES = 5  # pages that have to agree before a text counts as template
@@ -79,7 +81,8 @@ def described(tag: str, attributes: str) -> tuple[str, str]:
     unseen = found.get("aria-hidden", "").lower() == "true" or "visibility:hidden" in found.get("style", "").lower().replace(" ", "")
     if unseen or any(w & SIDE_WORDS and w <= SIDE_WORDS | PLACE_WORDS | ARTICLE_WORDS for w in whole):
         return label, NAMED
-    return label, HEADER if tag == HEADER or any(HEADER in w and w <= PLACE_WORDS | {HEADER} for w in whole) else ""
+    is_header = tag == HEADER or tag in CONTAINERS and any(HEADER in w and w <= PLACE_WORDS | {HEADER} for w in whole)
+    return label, HEADER if is_header else ""
 
 
 def settle_names(root: Node) -> None:
@@ -96,7 +99,7 @@ def settle_names(root: Node) -> None:
             return 0
         if node.side:
             around = (*around, node)
-        chars = sum(prose(p, around) if isinstance(p, Node) else 0 if p.isspace() else len(p) for p in node.parts) - node.links
+        chars = sum(prose(p, around) if isinstance(p, Node) else len(p) if WORD.search(p) else 0 for p in node.parts) - node.links
         if node.tag in ("article", "main"):
             articles.append((node.tag == "main", not node.side, chars, around))
         if node.side:
@@ -124,7 +127,7 @@ def parse(page: str) -> Node:
     def text(piece: str) -> None:
         if piece:
             stack[-1].parts.append(piece)
-            if in_link:
+            if in_link and stack[-1].tag != "h1" and WORD.search(piece):  # titles often link to their page
                 stack[-1].links += len(piece)
     for found in MARKUP.finditer(page):
         text(page[at:found.start()])
@@ -157,6 +160,9 @@ def parse(page: str) -> Node:
                 slot = f"{slot}/{label}" + (f"~{again}" if again > 1 else "")
             node = Node(tag, slot, side)
             parent.parts.append(node)
+            if tag == "h1":  # a header with the title belongs to the article
+                for outer in stack:
+                    outer.side = "" if outer.side == HEADER else outer.side
             if tag != "hr":
                 stack.append(node)
     text(page[at:])
@@ -173,7 +179,7 @@ def slot_texts(node: Node, found: dict[str, list], in_side: bool = False) -> dic
             slot_texts(part, found, in_side)
         elif not part.isspace():
             sums[0] = zlib.crc32(part.encode("utf-8", "replace"), sums[0])
-            sums[1] += 0 if in_side else len(part)
+            sums[1] += len(part) if not in_side and WORD.search(part) else 0
     sums[1] -= 0 if in_side else node.links
     sums[2] += node.links
     return found
@@ -204,32 +210,50 @@ def align(a: dict[str, list[str]], b: dict[str, list[str]], x: str = "html", y:
     return {x: y} | best[-1][-1]
 
 
-def article_slot(sums: dict[str, int]) -> str:
-    """The slot whose subtree holds the article, given each slot's text outside links and side matter."""
+def with_inner(sums: dict[str, int]) -> dict[str, int]:
+    """Sums of whole subtrees, given those of the slots alone."""
     total = dict.fromkeys(sums, 0)
     for slot, chars in sums.items():
         while slot:
             total[slot] = total.get(slot, 0) + chars
             slot = slot.rpartition("/")[0]
-    named = [s for s in sums if label(s).partition(".")[0] in ("article", "main") and total[s]]
-    if named:
-        return max(named, key=lambda s: (total[s], s.count("/")))
-    slot = next(iter(sums))
-    while inner := [s for s in sums if s.rpartition("/")[0] == slot and total[s] > 0.9 * total[slot]]:
+    return total
+
+
+def bounded(slot: str) -> bool:
+    """Whether the element itself says that it is the whole article."""
+    return label(slot).partition(".")[0] in ("article", "main")
+
+
+def innermost(total: dict[str, int], share: float) -> str:
+    """The deepest slot reached by going down while one child holds that share of the text."""
+    slot = next(iter(total))
+    while inner := [s for s in total if s.rpartition("/")[0] == slot and total[s] > 0 and total[s] >= share * total[slot]]:
         slot = inner[0]
     return slot
 
 
-def block_texts(node: Node, left_out: set[str], blocks: list[list[str]]) -> None:
-    """Append the text of ``node`` to ``blocks``, a new block at each element's start and end."""
+def article_slot(sums: dict[str, int]) -> str:
+    """The slot whose subtree is the article or its body, given each slot's text outside links and side matter."""
+    total = with_inner(sums)
+    named = [s for s in sums if bounded(s) and total[s]]
+    return max(named, key=lambda s: (total[s], s.count("/"))) if named else innermost(total, 0.9)
+
+
+def block_texts(node: Node, template: frozenset[str], left_out: set[str], body: str, blocks: list[list[str]]) -> None:
+    """Append the text of ``node`` to ``blocks``, a new block at each element's start and end.
+
+    Slots of ``template`` lose their own text, those ``left_out`` all within.  Headers count only inside
+    containers whose slot starts with ``body``; others are the page's.
+    """
     blocks.append([])
     for part in node.parts:
-        if not isinstance(part, Node):
-            blocks[-1].append(part)
-        else:
-            if part.side != SIDE and part.slot not in left_out:
-                block_texts(part, left_out, blocks)
+        if isinstance(part, Node):
+            if part.side != SIDE and part.slot not in left_out and (part.side != HEADER or node.slot.startswith(body)):
+                block_texts(part, template, left_out, body, blocks)
             blocks.append([])
+        elif node.slot not in template:
+            blocks[-1].append(part)
 
 
 def within(node: Node, slot: str) -> Iterator[Node]:
@@ -258,13 +282,22 @@ def main_text(page: str, common: str = "", article: str = "", fixed: str = "") -
     root = parse(page)
     sums = slot_texts(root, {})
     slot, template = wrapper_for("\n".join(sums), common, article, fixed) if common else ("", frozenset())
-    slot = slot or article_slot({s: x[1] for s, x in sums.items()})
+    prose = {s: 0 if s in template else x[1] for s, x in sums.items()}
+    slot = slot or article_slot(prose)
+    start, left_out = slot, set()
+    total, in_template = with_inner(prose), set()
+    if not bounded(slot):  # all prose of the page counts, but links only inside the article's body
+        start = innermost(total, 1)
+        start = slot if start.startswith(f"{slot}/") else start
+        left_out = {s for s in sums if total[s] <= 0 and not f"{s}/".startswith(f"{slot}/") and not slot.startswith(f"{s}/")}
+    for s in sums:  # parents come first
+        if s in template or s.rpartition("/")[0] in in_template:
+            in_template.add(s)
+            if total[s] <= 0:
+                left_out.add(s)
     blocks: list[list[str]] = []
-    for node in within(root, slot):
-        left_out = set(template)
-        if node.tag not in ("article", "main"):  # outside an article a header is the page's
-            left_out |= {p.slot for p in node.parts if isinstance(p, Node) and p.side == HEADER}
-        block_texts(node, left_out, blocks)
+    for node in within(root, start):
+        block_texts(node, template, left_out, "" if bounded(slot) else f"{slot}/", blocks)
     texts = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)
     return "\n".join(t for t in texts if t)
 
@@ -315,6 +348,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 by_slot = {s["slot"]: s for s in found}
                 fixed = [s for s, x in by_slot.items() if x["pages"] >= FIXED_PAGES and x["low"] == x["high"] != 0
                          and (label(s) in ("div", "section", "header") or "." in label(s))]
+                for s in outline.split("\n"):  # lists and tables inside a fixed container are fixed with it
+                    x = by_slot[s]
+                    if s.rpartition("/")[0] in fixed and s not in fixed and x["pages"] >= FIXED_PAGES and x["low"] == x["high"]:
+                        fixed.append(s)
                 prose = {s: 0 if s in fixed else int(by_slot[s]["prose"]) for s in outline.split("\n")}
                 article = article_slot(prose)
                 varied = any(x["low"] != x["high"] for s, x in by_slot.items() if f"{s}/".startswith(f"{article}/"))

@@ -59,6 +59,23 @@ def test_names_of_side_matter_never_discard_the_article():
         == "The article of this page, told in full."
 
 
+def test_prose_beside_the_largest_container_is_kept():
+    body = "<div class=body>" + "<p>A long paragraph of the article.</p>" * 40 + "</div>"
+    for title in ("<h1>Title</h1><p>Lead</p>", "<div class=top><h1><a href=/1>Title</a></h1></div><div>Lead</div>",
+                  "<header><h1>Title</h1></header><p>Lead"):
+        found = main_text(f"<body><div class=links><a href=/>Home</a> | <a href=/b>News</a></div><div class=page>{title}{body}</div>")
+        assert found.split("\n") == ["Title", "Lead"] + ["A long paragraph of the article."] * 40
+
+
+def test_short_page_of_a_host_with_long_articles(spark):
+    page = "<body><div class=page><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>{1}</p></div></div><div class=end>All rights reserved</div>"
+    rows = [(i, "http://a.example/", page.format(i, f"Text {i}. " * (1 if i == 0 else 500))) for i in range(8)]
+    texts = {r["page_id"]: r["text"] for r in extract_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[0] == "Title 0\nLead 0\nText 0."
+    assert texts[3].startswith("Title 3\nLead 3\nText 3. Text 3.") and "rights" not in texts[3]
+
+
 def test_deeply_nested_page():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after") == "deep\nafter"
 
