@@ -52,7 +52,7 @@ ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?
 WORD = re.compile(r"(?<![&#\w])[^\W_]")  # in a text with character references
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DEEPEST = 100  # containers nested deeper belong to the one at this depth
-FIXED_PAGES = 5  # pages that have to agree before a text counts as template
+FIXED_PAGES = 5  # pages with different articles that have to agree before a text counts as template
 
 
 class Node:
@@ -312,20 +312,25 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     ``common`` is the host's most common outline, ``article`` the slot that holds the article, ``fixed``
     the containers with a text of their own that is the same on all pages, five at least.  Plain lists
-    and tables are never fixed, nor is anything on a host whose articles do not differ.
+    and tables are fixed only inside such containers, and nothing is on a host whose articles do not differ.
+    Pages that agree in every slot with a tenth of their prose are copies and count once.
     """
     def outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for host, page in zip(pdf["host"], pdf["html"]):
                 sums = slot_texts(parse(page), {})
-                outline = "\n".join(sums)
-                rows += [(host, outline, slot, *x) for slot, x in sums.items()]
-            yield pd.DataFrame(rows, columns=["host", "outline", "slot", "crc", "prose", "links"])
-    seen = saved(pages.mapInPandas(outlines, "host string, outline string, slot string, crc long, prose long, links long")
-                 .groupBy("host", "outline", "slot").agg(
-                     F.count("*").alias("pages"), F.min("crc").alias("low"), F.max("crc").alias("high"),
-                     F.sum("prose").alias("prose")), "page_slots")
+                crcs, prose, _ = zip(*sums.values())
+                copy = zlib.crc32(repr([c for c, n in zip(crcs, prose) if 10 * n >= sum(prose)]).encode())
+                rows.append((host, copy, "\n".join(sums), crcs, prose))
+            yield pd.DataFrame(rows, columns=["host", "copy", "outline", "crc", "prose"])
+    once = pages.mapInPandas(outlines, "host string, copy long, outline string, crc array<long>, prose array<long>").groupBy(
+        "host", "copy").agg(F.min(F.struct("outline", "crc", "prose")).alias("page"))
+    each = once.select("host", "page.*").withColumn("slot", F.split("outline", "\n")).select(
+        "host", "outline", F.explode(F.arrays_zip("slot", "crc", "prose")).alias("s")).select("host", "outline", "s.*")
+    seen = saved(each.groupBy("host", "outline", "slot").agg(
+        F.count("*").alias("pages"), F.min("crc").alias("low"), F.max("crc").alias("high"),
+        F.sum("prose").alias("prose")), "page_slots")
     common = seen.where("slot = 'html'").groupBy("host").agg(
         F.max_by("outline", F.struct("pages", "outline")).alias("common"))
 

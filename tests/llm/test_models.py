@@ -76,6 +76,17 @@ def test_short_page_of_a_host_with_long_articles(spark):
     assert texts[3].startswith("Title 3\nLead 3\nText 3. Text 3.") and "rights" not in texts[3]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy = ("<body><div class=page><h1>Same</h1><div class=intro><p>An intro.</p></div><div class=body><p>The text of the copies, "
+            "which is long enough.</p></div></div><footer>Made in {} ms</footer>")
+    other = "<body><div class=page><h1>Other {0}</h1><p>Text of page {0}.</p></div><footer>Made in {0} ms</footer>"
+    rows = [(i, "http://a.example/", (copy if i < 8 else other).format(i)) for i in range(12)]
+    texts = {r["page_id"]: r["text"] for r in extract_texts(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {texts[i] for i in range(8)} == {"Same\nAn intro.\nThe text of the copies, which is long enough."}
+    assert texts[9] == "Other 9\nText of page 9."
+
+
 def test_deeply_nested_page():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after") == "deep\nafter"
 
