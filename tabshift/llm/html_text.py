@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -123,6 +124,7 @@ def parse(page: str) -> Node:
     """Tree of a page's block elements; inline markup is dropped and unclosed elements are closed."""
     root = Node("html", "html", "")
     stack, at, in_link = [root], 0, False
+    deeper, open_there = [], Counter()  # tags opened below the deepest node, and how many of each
 
     def text(piece: str) -> None:
         if piece:
@@ -138,17 +140,29 @@ def parse(page: str) -> Node:
         elif tag == "br":
             text(" ")
         elif closing and (tag in CONTAINERS or tag in TEXT_BLOCKS or tag == "head"):
+            if open_there[tag]:
+                while (last := deeper.pop()) != tag:
+                    open_there[last] -= 1
+                open_there[tag] -= 1
+                stack[-1].parts.append(Node("", stack[-1].slot, ""))
+                continue
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
                 del stack[depth:]
+                deeper.clear()
+                open_there.clear()
         elif tag in CONTAINERS or tag in TEXT_BLOCKS or tag == "head":
-            if stack[-1].tag == "p" or tag == "body" and stack[-1].tag == "head":
-                stack.pop()
-            for group in ENDED_BY_NEXT:
-                if tag in group and stack[-1].tag in group:
+            if not deeper:
+                if stack[-1].tag == "p" or tag == "body" and stack[-1].tag == "head":
                     stack.pop()
-            if tag == "html" or len(stack) > DEEPEST:
+                for group in ENDED_BY_NEXT:
+                    if tag in group and stack[-1].tag in group:
+                        stack.pop()
+            if tag == "html" or deeper or len(stack) > DEEPEST:
                 stack[-1].parts.append(Node("", stack[-1].slot, ""))  # still ends the block before it
+                if tag not in ("html", "hr"):
+                    deeper.append(tag)
+                    open_there[tag] += 1
                 continue
             label, side = described(tag, found[4] or "")
             parent = stack[-1]

@@ -89,6 +89,9 @@ def test_copies_of_a_page_are_no_template(spark):
 
 def test_deeply_nested_page():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after") == "deep\nafter"
+    nested = "<div>" * 150 + "deep" + "</div>" * 150
+    assert main_text(f"<div><article><div>{nested}</div><p>after</article></div><p>outside") == "deep\nafter"
+    assert main_text(f"<article><div>{nested}</div></div><p>after</article><p>outside") == "deep\nafter"
 
 
 def test_pipeline_keeps_one_of_each_copy(spark):
