@@ -21,8 +21,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Set each document's language; documents without a letter have none and go."""
-    found = docs.select(*COLUMNS, language_of(F.col("text"), fit_language(docs)).alias("found"))
+    """Set each document's language; documents without a letter have none and go.
+
+    If no document tells its language there is nothing to learn from, and the others stay as they are.
+    """
+    model = fit_language(docs)
+    if model is None:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(*COLUMNS, language_of(F.col("text"), model).alias("found"))
     return found.where(F.col("found.lang") != UNKNOWN).withColumn("lang", F.col("found.lang")).select(*COLUMNS)
 
 

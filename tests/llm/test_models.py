@@ -94,6 +94,12 @@ def test_deeply_nested_page():
     assert main_text(f"<article><div>{nested}</div></div><p>after</article><p>outside") == "deep\nafter"
 
 
+def test_documents_without_any_language_stay(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {r["doc_id"] for r in kept} == {1, 2, 6, 7, 8, 9, 10, 11, None} and {r["lang"] for r in kept} == {None}
+
+
 def test_pipeline_keeps_one_of_each_copy(spark):
     packed = corpus_pipeline.run(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
     ids = {r[0] for r in packed.select("doc_id").distinct().collect()}
