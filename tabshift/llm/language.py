@@ -15,14 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabshift.llm.tables import hash_sample, held_out, read_table, texts_by_id
+from tabshift.llm.tables import held_out, read_table, texts_by_id
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
-TRAIN_ROWS = 6_000  # most documents a model is fitted on
+TRAIN_ROWS = 6_000  # documents a model is fitted on, shared out among the languages
+LEAST_ROWS = 50  # of a language that has them, however many languages there are
 PASSES, ALPHA, BETA, L1, L2 = 2, 0.5, 1.0, 1e-3, 1e-3
 CHARS_AT_ONCE = 1 << 20
 
@@ -107,12 +108,31 @@ class LanguageModel:
         return self.languages[int(chances.argmax())], float(chances.max())
 
 
+def sample_by_language(known: DataFrame) -> DataFrame:
+    """(doc_id, lang) of the documents to fit on, the same ones each time.
+
+    Every language in ``known`` gets an equal share of ``TRAIN_ROWS``; what small ones leave goes to the others.
+    """
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    shares, left = [], TRAIN_ROWS
+    for done, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: (x[1], x[0]))):
+        rows = min(n, max(left // (len(counts) - done), LEAST_ROWS))
+        left -= rows
+        shares.append((lang, rows, min(1.0, (2 * rows + 50) / n)))
+    quota = F.broadcast(known.sparkSession.createDataFrame(shares, "lang string, rows int, share double"))
+    # About twice the rows needed are drawn first, so that no task has to rank a whole language.
+    place = F.xxhash64("doc_id")
+    drawn = known.select("doc_id", "lang").join(quota, "lang").where(F.pmod(place, F.lit(1 << 31)) < F.col("share") * (1 << 31))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    return drawn.withColumn("rank", rank).where("rank <= rows").select("doc_id", "lang")
+
+
 def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang") -> LanguageModel | None:
     """Fit on documents with a language outside the held-out fold; None if there is none.
 
-    Document frequencies cover all of them; the weights are fitted on at most ``TRAIN_ROWS``, drawn by
-    a hash of their ids.
+    Document frequencies cover all of them; the weights are fitted on a bounded number of each language,
+    drawn by a hash of their ids.
     """
     known = docs.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
@@ -138,9 +158,7 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             made = [(lang, *weighted(c, idf)) for lang, c in counts if c is not None]
             yield pd.DataFrame([(lang, at.astype("<u2").tobytes(), v.astype("<f4").tobytes())
                                 for lang, at, v in made], columns=["lang", "at", "row"])
-    # The chosen ids are bounded by TRAIN_ROWS.
-    chosen = hash_sample(known.select("doc_id"), "doc_id", TRAIN_ROWS)
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").mapInPandas(
+    sample = known.join(F.broadcast(sample_by_language(known)), ["doc_id", "lang"], "left_semi").select("text", "lang").mapInPandas(
         rows, "lang string, at binary, row binary").toPandas()
     if sample.empty:
         return None

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tabshift.llm import language
 from tabshift.llm.html_text import extract_texts, main_text
 from tabshift.llm.language import fit_language, language_of, language_predictions
 from tabshift.llm.quality import fit_quality, quality_of, quality_predictions
@@ -23,6 +24,15 @@ def test_language_of_held_out_documents(spark):
     assert rows.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
 
 
+def test_rare_languages_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAIN_ROWS", 60)
+    texts = {"en": "the weather of the town", "de": "das Wetter der kleinen Stadt", "el": "ο καιρός της πόλης"}
+    rows = [(i, texts[lang] + f" {i}", lang) for i in range(3000) for lang in [("el" if i % 300 == 7 else "de" if i % 2 else "en")]]
+    model = fit_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["de", "el", "en"]
+    assert [model.predict(texts[lang])[0] for lang in texts] == list(texts)
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{ROOT}/labels.parquet")
     rows = quality_predictions(spark, ROOT).join(labels, "doc_id").where("held_out")
