@@ -29,7 +29,7 @@ from tabshift.llm.components import component_roots
 from tabshift.llm.simhash import merge
 from tabshift.llm.tables import read_table, saved, texts_by_id
 
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 BLOCK_SETS = 256
 COLUMNS_AT_ONCE = 1 << 12
 
@@ -66,10 +66,14 @@ def shingle_ranks(sets: DataFrame) -> np.ndarray:
                 np.add.at(total, np.frombuffer(packed, np.uint64) % COUNTERS, 1)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"counter": found, "n": total[found]})
-    counts = sets.select("shingles").mapInPandas(count, "counter int, n long").groupBy("counter").agg(
-        F.sum("n").alias("n")).toPandas()
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"counter": [pdf["counter"].to_numpy("<i4").tobytes()], "n": [pdf["n"].to_numpy("<i8").tobytes()]})
+    counts = sets.select("shingles").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     total = np.zeros(COUNTERS, np.int64)
-    total[counts["counter"]] = counts["n"]
+    for counter, n in counts.mapInPandas(pack, "counter binary, n binary").toLocalIterator():
+        total[np.frombuffer(counter, "<i4")] = np.frombuffer(n, "<i8")
     beyond_chance = np.maximum(total - np.median(total), 0)
     return np.round(4 * np.log2(beyond_chance + 1)).astype(np.uint8)
 

@@ -145,7 +145,7 @@ def identity_error(distinct: DataFrame, model: Whitening) -> float:
     return float(np.abs(cross[:-1, :-1] / model.n - np.outer(means, means) - np.eye(size)).max(initial=0))
 
 
-def whitened(table: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", components: int = 16) -> DataFrame:
+def whitened(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", components: int = 16) -> DataFrame:
     """(vec_id, n, deviation, whitened, explained, identity_error) of every usable vector.
 
     ``whitened`` and ``explained`` hold one number per component, strongest first; ``n`` is the number of

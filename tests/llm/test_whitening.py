@@ -25,7 +25,7 @@ def test_statistics_and_projection(spark, tmp_path):
     vectors = (rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6))).astype("float32").tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(1000 + i, v) for i, v in enumerate(vectors[:40])]
     odd = [(2000, None), (2001, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (2002, [float("nan")] * 6), (2003, [float("inf")] + [0.0] * 5)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, vector array<float>").withColumn("packed", F.lit(1))
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").withColumn("packed", F.lit(1))
     table.repartition(3).write.parquet(f"{tmp_path}/embeddings.parquet")
     got = whitened_components(spark, str(tmp_path)).toPandas()
     assert len(got) == 340 * 6 and set(got["vec_id"]) == {i for i, _ in rows}
@@ -47,7 +47,7 @@ def test_statistics_and_projection(spark, tmp_path):
 
 def test_without_spread_or_rows(spark):
     def found(rows):
-        return whitened(spark.createDataFrame(rows, "vec_id long, vector array<double>")).collect()
+        return whitened(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert found([]) == [] and found([(1, None)]) == [] and found([(1, [])]) == []
     same = found([(1, [0.5, 2.0]), (2, [0.5, 2.0])])
     assert [(r["n"], r["deviation"], r["whitened"]) for r in same] == [(1, 0, []), (1, 0, [])]
