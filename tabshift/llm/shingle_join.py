@@ -5,14 +5,15 @@ sets of similar size can only reach the wanted Jaccard similarity if they share
 shingles, their prefixes.  Documents with the same prefix and size form one group, so a text that many
 documents vary slightly is looked up once:
 
-1. Count shingles in a table of fixed size, which gives the order.  A shared counter may misplace a
+1. Count all shingles in a table of fixed size, which gives the order.  A shared counter may misplace a
    shingle, which costs time but no link, since the order stays the same for all.
 2. Every prefix shingle names the smallest group that holds it.  Two groups with a common prefix shingle
    are both told the same name and so meet there; no pair of groups is ever written down.
-3. Groups expand to their members.  Those that meet are compared exactly, in blocks of at most
+3. Groups expand to their members.  Those that meet are compared exactly, in blocks of about
    ``BLOCK_SETS`` sets, and each block returns one link per set, not the pairs.
 
-Equal sets are collapsed before and expanded at the end.
+Equal sets are collapsed before and expanded at the end.  Only prefixes are written; the sets that meet
+somewhere are made from the texts again.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,10 @@ from tabshift.llm.components import component_roots
 from tabshift.llm.simhash import merge
 from tabshift.llm.tables import read_table, saved, texts_by_id
 
-COUNTERS = 1 << 18
-BLOCK_SETS = 256
+COUNTERS = 1 << 22
+SLICE = 1 << 14  # counters added up in one group
+TASKS_AT_ONCE = 256
+BLOCK_SETS = 512
 COLUMNS_AT_ONCE = 1 << 12
 
 
@@ -47,35 +51,32 @@ def shingle_set(text: str, shingle: int = 4) -> np.ndarray:
     return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs)), np.uint64, len(words) - size + 1))
 
 
-def shingle_sets(texts: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, key, n_shingles, shingles): ``key`` is equal for equal sets, ``shingles`` packed."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            sets = [shingle_set(t, shingle) for t in pdf["text"]]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                "n_shingles": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
-    return texts.mapInPandas(run, "doc_id long, key binary, n_shingles long, shingles binary")
+def set_key(items: np.ndarray) -> bytes:
+    """Equal for equal sets."""
+    return xxhash.xxh3_128_digest(items.tobytes())
 
 
-def shingle_ranks(sets: DataFrame) -> np.ndarray:
-    """A rank per counter that grows with how often its shingles occur, over all sets."""
+def shingle_ranks(texts: DataFrame, shingle: int) -> np.ndarray:
+    """A rank per counter that grows with the number of texts that hold its shingles."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for pdf in batches:
-            for packed in pdf["shingles"]:
-                np.add.at(total, np.frombuffer(packed, np.uint64) % COUNTERS, 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": found, "n": total[found]})
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"counter": [pdf["counter"].to_numpy("<i4").tobytes()], "n": [pdf["n"].to_numpy("<i8").tobytes()]})
-    counts = sets.select("shingles").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    total = np.zeros(COUNTERS, np.int64)
-    for counter, n in counts.mapInPandas(pack, "counter binary, n binary").toLocalIterator():
-        total[np.frombuffer(counter, "<i4")] = np.frombuffer(n, "<i8")
-    beyond_chance = np.maximum(total - np.median(total), 0)
-    return np.round(4 * np.log2(beyond_chance + 1)).astype(np.uint8)
+            for text in pdf["text"]:
+                np.add.at(total, shingle_set(text, shingle) % COUNTERS, 1)
+        total = total.astype(np.min_scalar_type(total.max()))
+        yield pd.DataFrame({"part": TaskContext.get().partitionId() // TASKS_AT_ONCE, "slice": range(COUNTERS // SLICE),
+                            "counts": [part.tobytes() for part in total.reshape(-1, SLICE)]})
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, f"<u{len(c) // SLICE}").astype(np.int64) for c in pdf["counts"])
+        return pd.DataFrame({"slice": pdf["slice"][:1], "counts": [total.tobytes()]})
+    counts = texts.select("text").mapInPandas(count, "part int, slice int, counts binary")
+    counts = counts.groupBy("part", "slice").applyInPandas(add, "slice int, counts binary")
+    ranks = np.zeros((COUNTERS // SLICE, SLICE), np.uint16)
+    for row in counts.groupBy("slice").applyInPandas(add, "slice int, counts binary").toLocalIterator():
+        # The root keeps small differences between counters that many rare shingles share.
+        ranks[row["slice"]] = np.minimum(8 * np.sqrt(np.frombuffer(row["counts"], "<i8")), 65535)
+    return ranks.ravel()
 
 
 def prefix(items: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
@@ -84,26 +85,37 @@ def prefix(items: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
     return items[order[:len(items) - -(-percent * len(items) // 100) + 1]]
 
 
-def prefix_entries(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
-    """(key, group, token): the groups, equal for equal prefixes and sizes, and their prefix shingles."""
+def prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(doc_id, key, n_shingles, group, tokens): equal prefixes and sizes have equal groups."""
+    ranks = shingle_ranks(texts, shingle)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            heads = [prefix(np.frombuffer(s, np.uint64), ranks, percent) for s in pdf["shingles"]]
-            groups = np.array([xxhash.xxh64_intdigest(h.tobytes(), int(n)) for h, n in zip(heads, pdf["n_shingles"])],
-                              np.uint64).view(np.int64)
-            sizes = [len(h) for h in heads]
-            yield pd.DataFrame({"key": pdf["key"].repeat(sizes).to_numpy(), "group": np.repeat(groups, sizes),
-                                "token": np.concatenate(heads).view(np.int64)})
-    return sets.where("n_shingles > 0").select("key", "n_shingles", "shingles").mapInPandas(
-        run, "key binary, group long, token long")
-
-
-def meetings(entries: DataFrame) -> DataFrame:
-    """(place, key): sets that share a prefix shingle share a place; sets alone at every place are left out."""
-    places = saved(entries.groupBy("token").agg(F.min("group").alias("place"), F.max("group").alias("last"),
-                                                F.min("key").alias("a"), F.max("key").alias("b"))
-                   .where("place != last OR a != b").select("token", "place"), "shared_shingles")
-    return saved(entries.join(places, "token").select("place", "key").distinct(), "meetings")
+            rows = []
+            for text in pdf["text"]:
+                items = shingle_set(text, shingle)
+                head = prefix(items, ranks, percent).tobytes() if len(items) else b""
+                rows.append((set_key(items), len(items), xxhash.xxh64_intdigest(head, len(items)) - 2 ** 63, head))
+            found = pd.DataFrame(rows, columns=["key", "n_shingles", "group", "tokens"])
+            yield found.assign(doc_id=pdf["doc_id"].to_numpy())
+    return texts.mapInPandas(run, "doc_id long, key binary, n_shingles long, group long, tokens binary")
+
+
+def meetings(heads: DataFrame) -> DataFrame:
+    """(place, key): sets whose groups share a prefix shingle share a place, as do the sets of one group."""
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            tokens = [np.frombuffer(t, np.int64) for t in pdf["tokens"]]
+            if tokens:
+                yield pd.DataFrame({"group": pdf["group"].repeat([len(t) for t in tokens]), "token": np.concatenate(tokens)})
+    members = heads.where("n_shingles > 0").select("group", "key").distinct()
+    entries = heads.select("group", "tokens").mapInPandas(unpack, "group long, token long")
+    shared = saved(entries.groupBy("token").agg(F.min("group").alias("place"), F.max("group").alias("last"))
+                   .where("place != last").select("token", "place"), "shared_shingles")
+    varied = members.groupBy("group").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
+    places = entries.join(shared, "token").select("group", "place").union(
+        varied.select("group", F.col("group").alias("place"))).distinct()
+    return saved(members.join(saved(places, "group_places"), "group").select("place", "key").distinct(), "meetings")
 
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -159,17 +171,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     their union in common; component_id is the smallest doc_id that links lead to.  Missing and empty texts
     have no shingle and are linked with nothing.  Rows without an id take no part.
     """
-    sets = saved(shingle_sets(texts_by_id(docs, id_col, text_col), shingle), "shingle_sets")
-    distinct = saved(sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "distinct_sets")
-    met = meetings(saved(prefix_entries(sets, shingle_ranks(sets), percent), "prefixes"))
-    holders = met.select("key").distinct().join(distinct, "key").select("key", F.col("first_id").alias("doc_id"))
-    needed = sets.join(holders, ["key", "doc_id"], "left_semi").select("key", "shingles")
+    texts = texts_by_id(docs, id_col, text_col)
+    heads = saved(prefixes(texts, shingle, percent), "prefixes")
+    distinct = saved(heads.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "distinct_sets")
+    met = meetings(heads)
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = [shingle_set(t, shingle) for t in pdf["text"]]
+            yield pd.DataFrame({"key": [set_key(s) for s in found], "shingles": [s.tobytes() for s in found]})
+    holders = met.select("key").distinct().join(distinct, "key").select(F.col("first_id").alias("doc_id"))
+    needed = texts.join(holders, "doc_id", "left_semi").select("text").mapInPandas(sets, "key binary, shingles binary")
     roots = component_roots(similar_sets(met, needed, percent))
     rooted = saved(distinct.join(roots, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("root", "key").alias("root")), "rooted_sets")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = saved(rooted.join(smallest, "root").select("key", "component_id"), "named_sets")
-    return sets.select("doc_id", "key", "n_shingles").join(named, "key", "left").select(
+    return heads.select("doc_id", "key", "n_shingles").join(named, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
