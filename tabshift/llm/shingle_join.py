@@ -9,7 +9,8 @@ documents vary slightly is looked up once:
    shingle, which costs time but no link, since the order stays the same for all.
 2. Every prefix shingle names the smallest group that holds it.  Two groups with a common prefix shingle
    are both told the same name and so meet there; no pair of groups is ever written down.
-3. Groups expand to their members.  Those that meet are compared exactly, in blocks of about
+3. Groups expand to their members.  A short bit string per set bounds how many shingles two sets differ in
+   and drops those that are near to none they meet.  The rest are compared exactly, in blocks of about
    ``BLOCK_SETS`` sets, and each block returns one link per set, not the pairs.
 
 Equal sets are collapsed before and expanded at the end.  Only prefixes are written; the sets that meet
@@ -56,6 +57,15 @@ def set_key(items: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(items.tobytes())
 
 
+def parities(items: np.ndarray) -> bytes:
+    """For each of two bits per shingle or more, whether an odd number of the set's shingles fall on it.
+
+    Two sets differ in at least as many shingles as they differ in bits.
+    """
+    bits = 1 << max(6, (2 * len(items) - 1).bit_length())
+    return np.packbits(np.bincount((items % bits).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def shingle_ranks(texts: DataFrame, shingle: int) -> np.ndarray:
     """A rank per counter that grows with the number of texts that hold its shingles."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +96,7 @@ def prefix(items: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(doc_id, key, n_shingles, group, tokens): equal prefixes and sizes have equal groups."""
+    """(doc_id, key, n_shingles, group, tokens, parities): equal prefixes and sizes have equal groups."""
     ranks = shingle_ranks(texts, shingle)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,10 +105,10 @@ def prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
             for text in pdf["text"]:
                 items = shingle_set(text, shingle)
                 head = prefix(items, ranks, percent).tobytes() if len(items) else b""
-                rows.append((set_key(items), len(items), xxhash.xxh64_intdigest(head, len(items)) - 2 ** 63, head))
-            found = pd.DataFrame(rows, columns=["key", "n_shingles", "group", "tokens"])
+                rows.append((set_key(items), len(items), xxhash.xxh64_intdigest(head, len(items)) - 2 ** 63, head, parities(items)))
+            found = pd.DataFrame(rows, columns=["key", "n_shingles", "group", "tokens", "parities"])
             yield found.assign(doc_id=pdf["doc_id"].to_numpy())
-    return texts.mapInPandas(run, "doc_id long, key binary, n_shingles long, group long, tokens binary")
+    return texts.mapInPandas(run, "doc_id long, key binary, n_shingles long, group long, tokens binary, parities binary")
 
 
 def meetings(heads: DataFrame) -> DataFrame:
@@ -147,20 +157,30 @@ def block_links(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[linked], "b": keys[group[linked]]})
 
 
-def similar_sets(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between keys that connect all similar sets that meet.
-
-    A place where many sets meet is dealt into blocks, and each pair of its blocks is compared in a task
-    of its own.
-    """
-    sizes = met.groupBy("place").agg(F.ceil(2 * F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
+def block_candidates(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets of a block that may be similar to another one there, by their sizes and parities."""
+    pdf = pdf.drop_duplicates("key")
+    size, packed = pdf["n_shingles"].to_numpy(), [np.frombuffer(p, np.uint64) for p in pdf["parities"]]
+    words, near = np.array([len(p) for p in packed]), np.zeros(len(pdf), bool)
+    for width in np.unique(words):  # similar sets have equal widths, or one has twice the other's
+        at = np.flatnonzero((words == width) | (words == 2 * width))
+        bits = np.stack([packed[i] if words[i] == width else packed[i][:width] ^ packed[i][width:] for i in at])
+        for i in range(len(at) - 1):
+            differing = np.bitwise_count(bits[i] ^ bits[i + 1:]).sum(1, dtype=np.int64)
+            both = size[at[i]] + size[at[i + 1:]]
+            found = (100 + percent) * np.maximum(differing, np.abs(2 * size[at[i]] - both)) <= (100 - percent) * both
+            near[at[i + 1:][found]] = True
+            near[at[i]] |= found.any()
+    return pdf.loc[near, ["place", "i", "j", "key"]]
+
+
+def in_blocks(met: DataFrame) -> DataFrame:
+    """(place, i, j, key): a place where many sets meet is dealt into parts, and each pair of parts is a block."""
+    sizes = saved(met.groupBy("place").agg(F.ceil(2 * F.count("*") / BLOCK_SETS).cast("int").alias("parts")), "places")
     part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                        lambda other: F.struct(F.least("part", other).alias("i"), F.greatest("part", other).alias("j")))
-    dealt = met.join(sizes.where("parts > 0"), "place").withColumn("part", part).select(
-        "place", "key", F.explode(cells).alias("cell"))
-    return (dealt.join(sets, "key").select("place", "cell", "key", "shingles").groupBy("place", "cell")
-            .applyInPandas(lambda pdf: block_links(pdf, percent), "a binary, b binary"))
+    dealt = met.join(sizes, "place").select("place", "key", part.alias("part"), F.explode(
+        F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return dealt.select("place", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "key")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
@@ -174,15 +194,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = texts_by_id(docs, id_col, text_col)
     heads = saved(prefixes(texts, shingle, percent), "prefixes")
     distinct = saved(heads.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "distinct_sets")
-    met = meetings(heads)
+    first = heads.join(distinct.select("key", F.col("first_id").alias("doc_id")), ["key", "doc_id"], "left_semi")
+    near = saved(in_blocks(meetings(heads)).join(first.select("key", "n_shingles", "parities"), "key")
+                 .groupBy("place", "i", "j").applyInPandas(lambda pdf: block_candidates(pdf, percent),
+                                                           "place long, i int, j int, key binary"), "near_sets")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             found = [shingle_set(t, shingle) for t in pdf["text"]]
             yield pd.DataFrame({"key": [set_key(s) for s in found], "shingles": [s.tobytes() for s in found]})
-    holders = met.select("key").distinct().join(distinct, "key").select(F.col("first_id").alias("doc_id"))
+    holders = near.select("key").distinct().join(distinct, "key").select(F.col("first_id").alias("doc_id"))
     needed = texts.join(holders, "doc_id", "left_semi").select("text").mapInPandas(sets, "key binary, shingles binary")
-    roots = component_roots(similar_sets(met, needed, percent))
+    links = near.join(needed, "key").groupBy("place", "i", "j").applyInPandas(
+        lambda pdf: block_links(pdf, percent), "a binary, b binary")
+    roots = component_roots(links)
     rooted = saved(distinct.join(roots, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("root", "key").alias("root")), "rooted_sets")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
