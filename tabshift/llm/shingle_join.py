@@ -36,6 +36,7 @@ COUNTERS = 1 << 22
 SLICE = 1 << 14  # counters added up in one group
 TASKS_AT_ONCE = 256
 BLOCK_SETS = 512
+SIZE_BITS = 24  # of a group's id; the others are a hash of its prefix
 COLUMNS_AT_ONCE = 1 << 12
 
 
@@ -95,6 +96,12 @@ def prefix(items: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
     return items[order[:len(items) - -(-percent * len(items) // 100) + 1]]
 
 
+def group_id(head: bytes, size: int) -> int:
+    """Equal for equal prefixes and sizes; the size, up to a bound, can be read from it."""
+    top = (1 << SIZE_BITS) - 1
+    return (xxhash.xxh64_intdigest(head, min(size, top)) >> SIZE_BITS + 1) << SIZE_BITS | min(size, top)
+
+
 def prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(doc_id, key, n_shingles, group, tokens, parities): equal prefixes and sizes have equal groups."""
     ranks = shingle_ranks(texts, shingle)
@@ -105,25 +112,30 @@ def prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
             for text in pdf["text"]:
                 items = shingle_set(text, shingle)
                 head = prefix(items, ranks, percent).tobytes() if len(items) else b""
-                rows.append((set_key(items), len(items), xxhash.xxh64_intdigest(head, len(items)) - 2 ** 63, head, parities(items)))
+                rows.append((set_key(items), len(items), group_id(head, len(items)), head, parities(items)))
             found = pd.DataFrame(rows, columns=["key", "n_shingles", "group", "tokens", "parities"])
             yield found.assign(doc_id=pdf["doc_id"].to_numpy())
     return texts.mapInPandas(run, "doc_id long, key binary, n_shingles long, group long, tokens binary, parities binary")
 
 
-def meetings(heads: DataFrame) -> DataFrame:
+def meetings(heads: DataFrame, percent: int) -> DataFrame:
     """(place, key): sets whose groups share a prefix shingle share a place, as do the sets of one group."""
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             tokens = [np.frombuffer(t, np.int64) for t in pdf["tokens"]]
             if tokens:
                 yield pd.DataFrame({"group": pdf["group"].repeat([len(t) for t in tokens]), "token": np.concatenate(tokens)})
-    members = heads.where("n_shingles > 0").select("group", "key").distinct()
+    members = saved(heads.where("n_shingles > 0").select("group", "key").distinct(), "group_members")
     entries = heads.select("group", "tokens").mapInPandas(unpack, "group long, token long")
-    shared = saved(entries.groupBy("token").agg(F.min("group").alias("place"), F.max("group").alias("last"))
-                   .where("place != last").select("token", "place"), "shared_shingles")
+    shared = saved(entries.groupBy("token").agg(F.min("group").alias("place"), F.max("group").alias("last"),
+                                                F.count("*").alias("n")).where("place != last"), "shared_shingles")
+    # Most shared shingles have two holders, whose sizes then tell whether they can be similar at all.
+    small, large = (F.col(c).bitwiseAND((1 << SIZE_BITS) - 1) for c in ("place", "last"))
+    fits = 100 * F.least(small, large) >= percent * F.greatest(small, large)
+    pairs = shared.where((F.col("n") == 2) & fits).select("place", F.explode(F.array("place", "last")).alias("group"))
+    many = saved(shared.where("n > 2").select("token", "place"), "common_shingles")
     varied = members.groupBy("group").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
-    places = entries.join(shared, "token").select("group", "place").union(
+    places = entries.join(many, "token").select("group", "place").union(pairs.select("group", "place")).union(
         varied.select("group", F.col("group").alias("place"))).distinct()
     return saved(members.join(saved(places, "group_places"), "group").select("place", "key").distinct(), "meetings")
 
@@ -195,7 +207,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     heads = saved(prefixes(texts, shingle, percent), "prefixes")
     distinct = saved(heads.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "distinct_sets")
     first = heads.join(distinct.select("key", F.col("first_id").alias("doc_id")), ["key", "doc_id"], "left_semi")
-    near = saved(in_blocks(meetings(heads)).join(first.select("key", "n_shingles", "parities"), "key")
+    near = saved(in_blocks(meetings(heads, percent)).join(first.select("key", "n_shingles", "parities"), "key")
                  .groupBy("place", "i", "j").applyInPandas(lambda pdf: block_candidates(pdf, percent),
                                                            "place long, i int, j int, key binary"), "near_sets")
 
@@ -203,7 +215,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for pdf in batches:
             found = [shingle_set(t, shingle) for t in pdf["text"]]
             yield pd.DataFrame({"key": [set_key(s) for s in found], "shingles": [s.tobytes() for s in found]})
-    holders = near.select("key").distinct().join(distinct, "key").select(F.col("first_id").alias("doc_id"))
+    # Written first, so that Spark knows its size before it decides whether to shuffle the texts.
+    holders = saved(near.select("key").distinct().join(distinct, "key").select(F.col("first_id").alias("doc_id")), "holders")
     needed = texts.join(holders, "doc_id", "left_semi").select("text").mapInPandas(sets, "key binary, shingles binary")
     links = near.join(needed, "key").groupBy("place", "i", "j").applyInPandas(
         lambda pdf: block_links(pdf, percent), "a binary, b binary")
