@@ -191,13 +191,14 @@ def lookup(spark: SparkSession, out: str, keys: list[int]) -> DataFrame:
     return _files(spark, out).select("content").mapInPandas(run, "doc_id long, ids array<long>")
 
 
-def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
+def token_file_digest(spark: SparkSession, root: str, file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Per document, read back from the files: ids before it, its own number of ids, and their CRC-32."""
     out = scratch_path(spark, "token_files")
-    write_token_files(read_table(spark, root, "documents"), out, tokenizer_file(), end_id=2)
+    write_token_files(read_table(spark, root, "documents"), out, tokenizer_file(), end_id=2, file_tokens=file_tokens)
     found = saved(read_documents(spark, out), "token_file_documents")
-    # One row per file; names sort as the files were cut.
-    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.  Names hold the partition and the file's number in it; neither has a fixed width.
+    cut = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$")]
+    before = Window.orderBy(*cut).rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens")).select(
         "file", F.coalesce(F.sum("file_tokens").over(before), F.lit(0)).alias("file_start"))
     return found.join(files, "file").select(

@@ -1,7 +1,8 @@
 """Token ids of whole texts, for jobs that write or pack them.
 
 Reads the same byte-level BPE files as the ``tokenizers`` library and gives the same ids; the merging
-runs in ``tiktoken``, which takes about a sixth of the time on long texts.
+runs in ``tiktoken``, which takes about a sixth of the time on long texts.  It refuses very long runs of
+white space; such texts go through the library's own encoder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-from tabshift.llm.bpe import PRE_TOKENS, byte_alphabet
+from tabshift.llm.bpe import PRE_TOKENS, TextEncoder, byte_alphabet
 
 
 @lru_cache(maxsize=1)
@@ -26,7 +27,15 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=PRE_TOKENS.pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def any_text_encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
+
+
 def token_ids(path: str, text: str, end_id: int) -> np.ndarray:
     """Ids of ``text`` with ``end_id`` behind them; strings of special tokens become those tokens."""
-    ids = load(path).encode_to_numpy(text, allowed_special="all")
+    try:
+        ids = load(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the pattern's stack is too small for this text
+        ids = np.frombuffer(next(any_text_encoder(path).encode([text])), "<u4")
     return np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
