@@ -8,7 +8,7 @@ read and written in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, where the session has one.
+
+    A join with an aggregate of the same key keeps that aggregate's partitioning, which stops adaptive
+    execution from splitting a hot key.  Joined with a written table, it is free to do so.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint()

@@ -38,8 +38,8 @@ OUTPUT_COLUMNS = ["file_name", "line_no", "passenger_id", "survived", "pclass",
 _TYPES = {"passenger_id": "bigint", "survived": "int", "pclass": "int", "age": "double",
           "sibsp": "int", "parch": "int", "fare": "double"}
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # A quoted or a bare field, and the comma or line end behind it.
