@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept and returns the columns of ``documents``; the last returns
-packed pieces.  Stages are written and read again one by one, so a run that stops goes on from the last
-finished one.  Rows without a doc_id are dropped with the repeated lines.
+packed pieces.  Stages are written and read again one by one, so a lost executor never repeats a finished
+one.  A new run starts from the documents.  Rows without a doc_id are dropped with the repeated lines.
 """
 
 from __future__ import annotations
