@@ -85,8 +85,9 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, c: float = 1.0,
         for _ in range(max_iter):
             if not active:
                 break
-            m = _grouped_margin(thetas, group_col, xs[:-1])
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+            # The margin is a column of its own: written into every sum, it would outgrow generated code.
+            m = F.col("__m")
+            p = F.col("__p")
             z = (F.lit(2.0) * F.col("__y") - F.lit(1.0)) * m
             loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(-z, F.lit(0.0))
             r = p - F.col("__y")
@@ -95,6 +96,8 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, c: float = 1.0,
             aggs += [F.sum(r * xs[j]).alias(f"g{j}") for j in range(d)]
             aggs += [F.sum(wgt * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d) for k in range(j, d)]
             frame = data if group_col is None else data.filter(F.col(group_col).isin(list(active)))
+            frame = frame.withColumn("__m", _grouped_margin(thetas, group_col, xs[:-1])).withColumn(
+                "__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-m)))
             grouped = frame.agg(*aggs) if group_col is None else frame.groupBy(group_col).agg(*aggs)
             for row in grouped.collect():
                 g = None if group_col is None else row[group_col]
