@@ -3,9 +3,10 @@
 Each round adds a shadow copy of every feature whose values are permuted
 across rows, fits a class-weighted random forest on features plus shadows,
 and records a hit for each feature whose impurity importance beats the best
-shadow.  After the rounds a two-sided binomial test (hits against a fair
-coin, Bonferroni-corrected over features) confirms or rejects each feature;
-the rest stay tentative (Kursa and Rudnicki, 2010).
+shadow.  After each round a two-sided binomial test (hits against a fair
+coin, Bonferroni-corrected over features) confirms or rejects features
+(Kursa and Rudnicki, 2010).  Rejected ones leave the forest, whose shadows
+all stay as a yardstick, and rounds go on while a feature is undecided.
 
 The permutation is distributed: rows are numbered once by id and once per
 round by a seeded hash, and shadow values are joined across the two
@@ -43,44 +44,50 @@ def class_weights(df: DataFrame, label: str, weight_col: str = "__w") -> DataFra
     return df.withColumn(weight_col, expr)
 
 
-def boruta(df: DataFrame, id_col: str, label: str, features: Sequence[str], rounds: int = 10,
+def decide(hits: int, rounds: int, level: float) -> str:
+    """Whether that many hits are too many, or too few, for a fair coin."""
+    if _binomial_tail(hits, rounds, upper=True) < level:
+        return "confirmed"
+    return "rejected" if _binomial_tail(hits, rounds, upper=False) < level else "tentative"
+
+
+def boruta(df: DataFrame, id_col: str, label: str, features: Sequence[str], rounds: int = 50,
            num_trees: int = 100, max_depth: int = 5, alpha: float = 0.05, seed: int = 1) -> DataFrame:
-    """Per feature: hits over ``rounds``, mean importance, and the decision.
+    """Per feature: hits, the rounds it took to decide, mean importance in them, and the decision.
 
-    ``df`` holds one row per id with a 0/1 label and non-null features.
+    ``df`` holds one row per id with a 0/1 label and non-null features.  A
+    feature still undecided after ``rounds`` rounds is tentative.
     """
     spark = df.sparkSession
     feats = list(features)
     shadows = [f"__shadow_{i}" for i in range(len(feats))]
     base = class_weights(df.select(id_col, label, *feats), label)
     numbered = with_ordinal(base, [F.col(id_col)], "__i").persist(StorageLevel.MEMORY_AND_DISK)
-    hits = {f: 0 for f in feats}
-    importance = {f: 0.0 for f in feats}
+    hits, played = dict.fromkeys(feats, 0), dict.fromkeys(feats, 0)
+    importance = dict.fromkeys(feats, 0.0)
+    decision = dict.fromkeys(feats, "tentative")
     for r in range(rounds):
+        undecided = [f for f in feats if decision[f] == "tentative"]
+        if not undecided:
+            break
+        kept = [f for f in feats if decision[f] != "rejected"]
         key = F.xxhash64(F.lit(seed), F.lit(r), F.col(id_col))
         perm = with_ordinal(base.select(id_col, *feats), [key, F.col(id_col)], "__j")
         block = perm.select(F.col("__j"), *[F.col(f).alias(s) for f, s in zip(feats, shadows)])
         data = numbered.join(block, numbered["__i"] == block["__j"])
-        assembled = VectorAssembler(inputCols=feats + shadows, outputCol="__x").transform(data)
+        assembled = VectorAssembler(inputCols=kept + shadows, outputCol="__x").transform(data)
         forest = RandomForestClassifier(labelCol=label, featuresCol="__x", weightCol="__w",
                                         numTrees=num_trees, maxDepth=max_depth, seed=seed + r,
                                         featureSubsetStrategy="sqrt").fit(assembled)
-        imp = forest.featureImportances.toArray()
-        best_shadow = max(imp[len(feats):]) if len(imp) > len(feats) else 0.0
-        for i, f in enumerate(feats):
-            importance[f] += float(imp[i]) / rounds
-            if imp[i] > best_shadow:
-                hits[f] += 1
+        found = forest.featureImportances.toArray()
+        best_shadow = max(found[len(kept):])
+        for f, value in zip(kept, found):
+            if f in undecided:
+                played[f] += 1
+                importance[f] += float(value)
+                hits[f] += int(value > best_shadow)
+                decision[f] = decide(hits[f], played[f], alpha / len(feats))
     numbered.unpersist()
-    level = alpha / len(feats)
-    rows = []
-    for f in feats:
-        if _binomial_tail(hits[f], rounds, upper=True) < level:
-            decision = "confirmed"
-        elif _binomial_tail(hits[f], rounds, upper=False) < level:
-            decision = "rejected"
-        else:
-            decision = "tentative"
-        rows.append((f, hits[f], rounds, importance[f], decision))
+    rows = [(f, hits[f], played[f], importance[f] / max(1, played[f]), decision[f]) for f in feats]
     return spark.createDataFrame(rows, "feature string, hits int, rounds int, mean_importance double, "
                                        "decision string")

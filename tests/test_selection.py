@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from tabshift.operators.selection import boruta
+from conftest import data_root
+from tabshift.operators.selection import boruta, decide
+from tabshift.plans.survival import boruta_feature_selection
+from tabshift.sources.tables import SURVIVAL_FEATURES
 
 
 def test_planted_feature_kept_and_noise_rejected(spark):
@@ -16,3 +19,18 @@ def test_planted_feature_kept_and_noise_rejected(spark):
                                                  num_trees=20).collect()}
     assert out["signal"] == "confirmed"
     assert out["noise"] != "confirmed"
+
+
+def test_decisions():
+    level = 0.05 / 6
+    assert [decide(h, 7, level) for h in (0, 1, 6, 7)] == ["rejected", "tentative", "tentative", "confirmed"]
+    assert decide(9, 10, 0.05 / 6) == "tentative" and decide(12, 13, level) == "confirmed"
+
+
+def test_survival_features_are_decided(spark):
+    found = {r["feature"]: r for r in boruta_feature_selection(spark, data_root("sf0.001")).collect()}
+    assert list(found) == SURVIVAL_FEATURES
+    for r in found.values():
+        assert r["decision"] == decide(r["hits"], r["rounds"], 0.05 / 6)
+        assert r["decision"] != "tentative" or r["rounds"] == 50
+    assert found["sex_int"]["decision"] == "confirmed"
