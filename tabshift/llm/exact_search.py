@@ -20,7 +20,7 @@ from tabshift.llm.vectors import best, matrix, packed
 
 ROWS, QUERIES = 1 << 15, 1 << 13  # sides of a grid block
 SCORED_ROWS, SCORED_QUERIES = 1 << 13, 1 << 5  # size of the dense score array
-LIMIT = 1 << 31
+LIMIT = 1 << 62
 
 
 def postings(rows: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
@@ -54,15 +54,14 @@ def top(scores: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.nda
 
     ``own`` marks pairs that do not count.
     """
-    n = scores.shape[1]
-    kind = np.float64 if np.abs(scores).max(initial=0) * n < 2**52 else np.int64
-    order = scores.astype(kind) * n - np.arange(n, dtype=kind)
-    order[own] = np.iinfo(np.int64).min
-    at = np.argpartition(-order, min(k, n) - 1, axis=1)[:, :k] if kind is np.float64 else np.argsort(
-        order, axis=1)[:, ::-1][:, :k]
-    query, row = np.repeat(np.arange(len(scores)), at.shape[1]), at.ravel()
-    counted = ~own[query, row]
-    return query[counted], row[counted]
+    least = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
+    ranked, k = np.where(own, least, scores), min(k, scores.shape[1])
+    edge = np.partition(ranked, -k, axis=1)[:, -k, None]
+    chosen = ranked >= edge
+    tied = np.nonzero(chosen.sum(axis=1) > k)[0]  # more rows share the last place than there is room for
+    above, level = ranked[tied] > edge[tied], ranked[tied] == edge[tied]
+    chosen[tied] = above | level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True))
+    return np.nonzero(chosen & ~own)
 
 
 def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -93,7 +92,7 @@ def search(table: DataFrame, is_query: Column, k: int, scale: float = 64.0, id_c
            vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows with the largest inner product for each query.
 
-    Components count as floor(scale * x), held within +-2^31.  ``is_query`` is a condition on
+    Components count as floor(scale * x); scores have to fit 64 bits.  ``is_query`` is a condition on
     ``vec_id``.  A query is not its own result; with fewer than ``k`` other rows all are returned.
     Null vectors and those with null, NaN or infinite components take no part; vectors that differ in
     length are compared over the components both have.  Of rows that share an id one is used.

@@ -38,6 +38,19 @@ def test_exact_search_equals_brute_force(table, vectors):
         assert [(r["vec_id"], r["score"]) for r in rows if r["query_id"] == q] == [(i, scores[i]) for i in top(scores, 7)]
 
 
+def test_exact_search_of_large_components(spark):
+    """Scores close to the end of 64 bits, many of them tied."""
+    random = np.random.default_rng(4)
+    whole = {i: [int(x) for x in v] for i, v in enumerate(random.integers(-3, 4, (400, 3)) * 500_000_000)} | {
+        400: [2**32, 0, 0], 410: [1, 1, 0]}
+    table = spark.createDataFrame([(i, [float(x) for x in v], "", 0) for i, v in whole.items()], SCHEMA)
+    rows = search(table, F.col("vec_id") % 10 == 0, k=7, scale=1.0).orderBy("query_id", "rank").collect()
+    for q in range(0, 411, 10):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v)) for i, v in whole.items() if i != q}
+        assert max(map(abs, scores.values())) < 2**63
+        assert [(r["vec_id"], r["score"]) for r in rows if r["query_id"] == q] == [(i, scores[i]) for i in top(scores, 7)]
+
+
 def test_neighbours_find_nearly_all_and_score_exactly(table, vectors):
     rows = neighbours(table, F.col("vec_id") % 10 == 0, k=5).collect()
     found = 0
