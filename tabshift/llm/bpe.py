@@ -35,6 +35,7 @@ PRE_TOKENS = regex.compile(
 CHUNK_START = re.compile(r" (?=\S)")
 # Words, chunks and token pairs that a worker keeps between batches; a full store starts anew.
 CACHE_ENTRIES = 300_000
+CACHE_CHARS = 8_000_000  # a character takes up to some 20 bytes with its ids
 TEXTS_AT_ONCE = 500
 
 
@@ -134,28 +135,33 @@ class TrieEncoder:
 
 
 class TextEncoder:
-    """Encodes whole texts; keeps the ids of words and chunks it has met, up to a fixed number.
+    """Encodes whole texts; keeps the ids of words and chunks it has met, up to a fixed number and length.
 
     A chunk is the text between two cuts of ``CHUNK_START``, stored without its leading blank.
     """
 
-    def __init__(self, path: str, keep: int = CACHE_ENTRIES):
-        self.trie, self.keep = TrieEncoder(path), keep
+    def __init__(self, path: str, keep: int = CACHE_ENTRIES, keep_chars: int = CACHE_CHARS):
+        self.trie, self.keep, self.keep_chars = TrieEncoder(path), keep, keep_chars
+        self.word_chars = self.chunk_chars = 0
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
     def _learn_words(self, split: list[list[str]]) -> None:
         fresh = set().union(*split).difference(self.words)
-        if len(self.words) + len(fresh) > self.keep:
+        self.word_chars += sum(map(len, fresh))
+        if len(self.words) + len(fresh) > self.keep or self.word_chars > self.keep_chars:
             self.words, fresh = {}, set().union(*split)
+            self.word_chars = sum(map(len, fresh))
         raw = {w.encode(): w for w in fresh}
         for word, ids in self.trie.encode_words(raw).items():
             self.words[raw[word]] = pack("<%dI" % len(ids), *ids)
 
     def _learn_chunks(self, texts: list[list[str]]) -> None:
         new = set().union(*texts).difference(self.chunks)
-        if len(self.chunks) + len(new) > self.keep:
+        self.chunk_chars += sum(map(len, new))
+        if len(self.chunks) + len(new) > self.keep or self.chunk_chars > self.keep_chars:
             self.chunks, new = {}, set().union(*texts)
+            self.chunk_chars = sum(map(len, new))
         split = [[" " + c] if c.isalpha() else PRE_TOKENS.findall(" " + c) for c in new]
         self._learn_words(split)
         words = self.words
