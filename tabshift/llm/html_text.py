@@ -41,51 +41,83 @@ SIDE_WORDS = set("nav navbar navigation menu breadcrumb breadcrumbs masthead foo
                  "widget widgets toolbar".split())
 # Words that may stand beside those in one class or id, as in site-footer; has-sidebar or comments-open only tell a state.
 PLACE_WORDS = set("site page global main primary secondary top bottom left right inner outer area list box bar block section "
-                  "wrap wrapper container content slot unit item items text body title link links button buttons".split())
+                  "wrap wrapper container content slot unit item items text body title link links button buttons frame google".split())
 ARTICLE_WORDS = set("article articles post posts entry story".split())
+# Inline markup that may be an advert within a paragraph, by its tag and the words of its class or id.
+INLINE_TAGS = set("a b em font i ins label mark small span strong u".split())
+ADVERT_WORDS = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
 SIDE, NAMED, HEADER = "side", "named", "header"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[a-z][^<>\"']*(?=<)"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 WORD = re.compile(r"(?<![&#\w])[^\W_]")  # in a text with character references
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 DEEPEST = 100  # containers nested deeper belong to the one at this depth
+MOST_RUNS = 20  # a label that keeps coming back among its siblings has one slot from this run on
 FIXED_PAGES = 5  # pages with different articles that have to agree before a text counts as template
 
 
 class Node:
     """A block element: its slot (path of labels), its kind, and its text and child elements in order."""
 
-    __slots__ = ("tag", "slot", "side", "parts", "links", "runs")
+    __slots__ = ("tag", "slot", "side", "parts", "links", "runs", "last_run")
 
     def __init__(self, tag: str, slot: str, side: str):
         self.tag, self.slot, self.side = tag, slot, side
-        self.parts, self.links, self.runs = [], 0, []
+        self.parts, self.links, self.runs, self.last_run = [], 0, Counter(), ""
+
+
+def attributes_of(source: str) -> tuple[dict[str, str], list[list[str]]]:
+    """Attributes of a tag, and the words of each of its class names and its id."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), value.strip("\"'"))
+    return found, [[w.lower() for w in WORDS.findall(name)] for name in f"{found.get('class', '')} {found.get('id', '')}".split()]
+
+
+def word_parts(word: str) -> set[str]:
+    """A word of a class or id, or the two known words it joins, as in commentlist."""
+    known = SIDE_WORDS | PLACE_WORDS | ARTICLE_WORDS
+    if word not in known:
+        for cut in range(2, len(word) - 1):
+            if word[:cut] in known and word[cut:] in known:
+                return {word[:cut], word[cut:]}
+    return {word}
+
+
+def unseen(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").lower().replace(" ", "")
+    return attributes.get("aria-hidden", "").lower() == "true" or "visibility:hidden" in style or "display:none" in style
 
 
 @lru_cache(maxsize=4096)
 def described(tag: str, attributes: str) -> tuple[str, str]:
     """(label, side) of an element; side is why it may be no main text, or empty."""
-    found: dict[str, str] = {}
-    for name, value in ATTRIBUTE.findall(attributes):
-        found.setdefault(name.lower(), value.strip("\"'"))
-    names = [[w.lower() for w in WORDS.findall(name)] for name in f"{found.get('class', '')} {found.get('id', '')}".split()]
+    found, names = attributes_of(attributes)
     label = ".".join([tag, *[w for words in names for w in words][:2]])
     if tag == "body":
         return label, ""
     if tag in SIDE_TAGS or "hidden" in found or found.get("role", "").lower() in SIDE_ROLES:
         return label, SIDE
-    whole = [{w for w in words if len(w) > 1} for words in names]
-    unseen = found.get("aria-hidden", "").lower() == "true" or "visibility:hidden" in found.get("style", "").lower().replace(" ", "")
-    if unseen or any(w & SIDE_WORDS and w <= SIDE_WORDS | PLACE_WORDS | ARTICLE_WORDS for w in whole):
+    whole = [set().union(*(word_parts(w) for w in words if len(w) > 1)) for words in names]
+    if unseen(found) or any(w & SIDE_WORDS and w <= SIDE_WORDS | PLACE_WORDS | ARTICLE_WORDS for w in whole):
         return label, NAMED
     is_header = tag == HEADER or tag in CONTAINERS and any(HEADER in w and w <= PLACE_WORDS | {HEADER} for w in whole)
     return label, HEADER if is_header else ""
 
 
+@lru_cache(maxsize=4096)
+def cut_from_line(attributes: str) -> bool:
+    """Whether inline markup is hidden or an advert."""
+    found, names = attributes_of(attributes)
+    whole = [set().union(*map(word_parts, words)) for words in names]
+    return "hidden" in found or unseen(found) or any(w & ADVERT_WORDS and w <= ADVERT_WORDS | PLACE_WORDS for w in whole)
+
+
 def settle_names(root: Node) -> None:
     """Decide which elements with the class, id or style of side matter are that.
 
@@ -125,9 +157,11 @@ def parse(page: str) -> Node:
     root = Node("html", "html", "")
     stack, at, in_link = [root], 0, False
     deeper, open_there = [], Counter()  # tags opened below the deepest node, and how many of each
+    side_from = None  # how many of those are around side matter, while in it
+    inline, inline_open, inline_in = "", 0, 0  # tag of inline markup to leave out, how often it is open, and the depth it is at
 
     def text(piece: str) -> None:
-        if piece:
+        if piece and side_from is None and not inline:
             stack[-1].parts.append(piece)
             if in_link and stack[-1].tag != "h1" and WORD.search(piece):  # titles often link to their page
                 stack[-1].links += len(piece)
@@ -135,6 +169,12 @@ def parse(page: str) -> Node:
         text(page[at:found.start()])
         at = found.end()
         closing, tag = found[2], (found[3] or "").lower()
+        if tag in INLINE_TAGS:
+            if inline == tag:
+                inline_open += -1 if closing else 1
+                inline = inline if inline_open else ""
+            elif not inline and not closing and found[4] and cut_from_line(found[4]):
+                inline, inline_open, inline_in = tag, 1, len(stack)
         if tag == "a":
             in_link = not closing
         elif tag == "br":
@@ -144,6 +184,8 @@ def parse(page: str) -> Node:
                 while (last := deeper.pop()) != tag:
                     open_there[last] -= 1
                 open_there[tag] -= 1
+                if side_from is not None and len(deeper) <= side_from:
+                    side_from = None
                 stack[-1].parts.append(Node("", stack[-1].slot, ""))
                 continue
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -151,6 +193,8 @@ def parse(page: str) -> Node:
                 del stack[depth:]
                 deeper.clear()
                 open_there.clear()
+                side_from = None
+                inline = inline if len(stack) >= inline_in else ""
         elif tag in CONTAINERS or tag in TEXT_BLOCKS or tag == "head":
             if not deeper:
                 if stack[-1].tag == "p" or tag == "body" and stack[-1].tag == "head":
@@ -161,16 +205,21 @@ def parse(page: str) -> Node:
             if tag == "html" or deeper or len(stack) > DEEPEST:
                 stack[-1].parts.append(Node("", stack[-1].slot, ""))  # still ends the block before it
                 if tag not in ("html", "hr"):
+                    if side_from is None and described(tag, found[4] or "")[1] in (SIDE, NAMED):
+                        side_from = len(deeper)
                     deeper.append(tag)
                     open_there[tag] += 1
                 continue
+            inline = inline if len(stack) >= inline_in else ""
             label, side = described(tag, found[4] or "")
+            side = SIDE if inline else side
             parent = stack[-1]
             slot = parent.slot
             if tag in CONTAINERS:  # neighbours with one label share a slot
-                if not parent.runs or parent.runs[-1] != label:
-                    parent.runs.append(label)
-                again = parent.runs.count(label)
+                if parent.last_run != label:
+                    parent.last_run = label
+                    parent.runs[label] += 1
+                again = min(parent.runs[label], MOST_RUNS)
                 slot = f"{slot}/{label}" + (f"~{again}" if again > 1 else "")
             node = Node(tag, slot, side)
             parent.parts.append(node)
@@ -213,15 +262,26 @@ def label(slot: str) -> str:
 
 def align(a: dict[str, list[str]], b: dict[str, list[str]], x: str = "html", y: str = "html") -> dict[str, str]:
     """Simple tree matching: the largest set of pairs that keeps labels, parents and order."""
-    left, right = a[x], b[y]
-    best = [[{} for _ in range(len(right) + 1)] for _ in range(len(left) + 1)]
-    for i, p in enumerate(left, 1):
-        for j, q in enumerate(right, 1):
-            options = [best[i - 1][j], best[i][j - 1]]
-            if label(p) == label(q):
-                options.append(best[i - 1][j - 1] | align(a, b, p, q))
-            best[i][j] = max(options, key=len)
-    return {x: y} | best[-1][-1]
+    shared = {label(s) for s in a[x]} & {label(s) for s in b[y]}
+    left, right = ([(s, label(s)) for s in side if label(s) in shared] for side in (a[x], b[y]))
+    size = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]  # of the largest set for the first i and j children
+    inner = {}
+    for i, (p, p_label) in enumerate(left, 1):
+        for j, (q, q_label) in enumerate(right, 1):
+            size[i][j] = max(size[i - 1][j], size[i][j - 1])
+            if p_label == q_label:
+                inner[i, j] = align(a, b, p, q)
+                size[i][j] = max(size[i][j], size[i - 1][j - 1] + len(inner[i, j]))
+    pairs, i, j = {x: y}, len(left), len(right)
+    while i and j:
+        if size[i][j] == size[i - 1][j]:
+            i -= 1
+        elif size[i][j] == size[i][j - 1]:
+            j -= 1
+        else:
+            pairs |= inner[i, j]
+            i, j = i - 1, j - 1
+    return pairs
 
 
 def with_inner(sums: dict[str, int]) -> dict[str, int]:
@@ -282,6 +342,29 @@ def within(node: Node, slot: str) -> Iterator[Node]:
                 yield from within(part, slot)
 
 
+def headings(node: Node, slot: str, inside: bool = False) -> Iterator[tuple[bool, Node]]:
+    """The article's elements and all main headings, in page order, and whether each is in the article.
+
+    Side matter and page headers are left out.
+    """
+    if node.side == SIDE or node.tag == HEADER and not inside:
+        return
+    starts = not inside and node.slot == slot and node.tag in CONTAINERS
+    if starts or node.tag == "h1":
+        yield inside or starts, node
+    for part in node.parts:
+        if isinstance(part, Node):
+            yield from headings(part, slot, inside or starts)
+
+
+def title_before(root: Node, slot: str) -> Node | None:
+    """The last main heading before an article that has none of its own."""
+    found = list(headings(root, slot))
+    first = next((i for i, (inside, _) in enumerate(found) if inside), 0)
+    own = any(inside and node.tag == "h1" for inside, node in found)
+    return found[first - 1][1] if first and not own else None
+
+
 @lru_cache(maxsize=4096)
 def wrapper_for(outline: str, common: str, article: str, fixed: str) -> tuple[str, frozenset[str]]:
     """A page's own names for its host's article slot (empty if it has none) and template slots."""
@@ -310,6 +393,9 @@ def main_text(page: str, common: str = "", article: str = "", fixed: str = "") -
             if total[s] <= 0:
                 left_out.add(s)
     blocks: list[list[str]] = []
+    title = title_before(root, slot) if label(slot).partition(".")[0] == "article" else None
+    if title:
+        block_texts(title, template, left_out, "", blocks)
     for node in within(root, start):
         block_texts(node, template, left_out, "" if bounded(slot) else f"{slot}/", blocks)
     texts = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)

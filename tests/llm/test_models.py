@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabshift.llm import language
-from tabshift.llm.html_text import extract_texts, main_text
+from tabshift.llm.html_text import align, extract_texts, main_text, parse, slot_texts, tree
 from tabshift.llm.language import fit_language, language_of, language_predictions
 from tabshift.llm.quality import fit_quality, quality_of, quality_predictions
 
@@ -104,6 +104,32 @@ def test_deeply_nested_page():
     assert main_text(f"<article><div>{nested}</div></div><p>after</article><p>outside") == "deep\nafter"
 
 
+def test_side_matter_by_joined_names_and_inside_paragraphs():
+    text = "<p>The article of this page, told in full.</p>"
+    for side in ("<ol class=commentlist><li>first!</ol>", "<div id=google_ads_frame>Buy now</div>", "<div id=cookiebar>We use</div>",
+                 "<p style='display: none'>secret</p>"):
+        assert main_text(f"<div>{text}</div>{side}") == "The article of this page, told in full.", side
+    line = "<p>One <span class=ad>Buy <span>now</span></span>line.</p><p>Two <b class=ad>unclosed<p>three"
+    assert main_text(f"<div>{line}</div>") == "One line.\nTwo\nthree"
+    deep = "<div>" * 150 + "text <nav>menu</nav><div class=ad>buy</div>more" + "</div>" * 150
+    assert main_text(f"{deep}<p>after") == "text\nmore\nafter"
+
+
+def test_title_before_the_article():
+    text = "<p>The article.</p>"
+    assert main_text(f"<body><h1>Title</h1><article>{text}</article>") == "Title\nThe article."
+    assert main_text(f"<body><h1>Site</h1><article><h1>Own</h1>{text}</article>") == "Own\nThe article."
+
+
+def test_time_grows_with_the_page():
+    """Unclosed tags and thousands of alternating blocks; the square of their number would take minutes."""
+    assert main_text("<p>text</p>" + "<a " * 100_000).startswith("text")
+    page = "<div class=page>" + "<div class=a>x</div><section>y</section>" * 5000 + "</div>"
+    outlines = [tree(list(slot_texts(parse(p), {}))) for p in (page, page.replace("</div></div>", "</div><ul></ul></div>"))]
+    assert len(outlines[0]) < 50 and len(align(*outlines)) == len(outlines[0])
+    assert len(main_text(page).split("\n")) == 10_000
+
+
 def test_documents_without_any_language_stay(spark, odd_docs):
     docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
