@@ -40,7 +40,7 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 class LineStore:
     """Levels of sorted runs of line hashes."""
 
-    def __init__(self, spark: SparkSession, fanout: int = 3):
+    def __init__(self, spark: SparkSession, fanout: int = 2):
         self.spark, self.fanout = spark, fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[tuple[str, str]]] = [[]]
@@ -52,16 +52,26 @@ class LineStore:
          .option("path", path).saveAsTable(name))
         return name, path
 
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Take a batch of hashed lines; return (doc_id, pos) of those held by an earlier document."""
+    def add(self, lines: DataFrame, last: bool = False) -> DataFrame:
+        """Take a batch of hashed lines; return (doc_id, pos) of those held by an earlier document.
+
+        The ``last`` batch leaves no run behind, as none will be compared with it.
+        """
+        hashed = scratch_path(self.spark, "hashed_lines")  # hashed once, read for the owners and for the lines
+        lines.write.parquet(hashed)
+        lines = self.spark.read.schema(lines.schema).parquet(hashed)
         first = lines.groupBy(*HASH).agg(F.min("doc_id").alias("owner"))
         for run in [run for level in self.levels for run in level]:
             first = first.join(self.spark.table(run[0]).select(*HASH), HASH, "left_anti")
-        run = self._write_run(first)
-        owned = self.spark.table(run[0]).withColumnRenamed("owner", "doc_id")
+        if not last:
+            run = self._write_run(first)
+            self.levels[0].append(run)
+            first = self.spark.table(run[0])
+        owned = first.withColumnRenamed("owner", "doc_id")
         repeated = saved(lines.join(owned, [*HASH, "doc_id"], "left_anti").select("doc_id", "pos"), "repeated_lines")
-        self.levels[0].append(run)
-        self._compact()
+        remove_made([hashed])
+        if not last:
+            self._compact()
         return repeated
 
     def _compact(self) -> None:
@@ -99,11 +109,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cuts = texts.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     cuts = sorted({int(c) for c in cuts})
     store, repeated = LineStore(texts.sparkSession), []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        batch = texts if low is None else texts.where(F.col("doc_id") > low)
-        batch = batch if high is None else batch.where(F.col("doc_id") <= high)
-        repeated.append(store.add(hashed_lines(batch, min_chars)))
-    store.close()
+    try:
+        for low, high in zip([None, *cuts], [*cuts, None]):
+            batch = texts if low is None else texts.where(F.col("doc_id") > low)
+            batch = batch if high is None else batch.where(F.col("doc_id") <= high)
+            repeated.append(store.add(hashed_lines(batch, min_chars), last=high is None))
+    finally:
+        store.close()
     gone = reduce(DataFrame.union, repeated).distinct().groupBy("doc_id").agg(
         F.sort_array(F.collect_list("pos")).alias("gone"))
     # Marks hold one byte per line, 1 for a dropped one: the dropped positions part runs of zeros.

@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from tabshift.llm.components import component_roots
-from tabshift.llm.line_dedup import BLANKS, drop_repeated_lines
+from tabshift.llm.line_dedup import BLANKS, LineStore, drop_repeated_lines
 from tabshift.llm.simhash import grow_tree, merge, near_duplicates, place, shard_links
 
 
@@ -28,6 +28,20 @@ def test_lines_stay_only_in_the_first_document(odd_docs, odd_texts):
         assert {r["doc_id"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in rows} == expected
 
 
+def test_later_batches_meet_compacted_runs(spark):
+    store = LineStore(spark)
+    lines = lambda doc, *keys: spark.createDataFrame([(doc, pos, k, k) for pos, k in enumerate(keys)], "doc_id long, pos int, h1 long, h2 long")
+    try:
+        assert store.add(lines(1, 10, 20, 10)).collect() == [] and [len(x) for x in store.levels] == [1]
+        assert [tuple(r) for r in store.add(lines(2, 20, 30)).collect()] == [(2, 0)]
+        assert [len(x) for x in store.levels] == [0, 1]  # two runs have become one of the next level
+        assert sorted(map(tuple, store.add(lines(3, 30, 10, 40), last=True).collect())) == [(3, 0), (3, 1)]
+        assert [len(x) for x in store.levels] == [0, 1]
+    finally:
+        store.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 def simhash(text: str) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))]
