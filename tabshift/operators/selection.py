@@ -8,10 +8,12 @@ coin, Bonferroni-corrected over features) confirms or rejects features
 (Kursa and Rudnicki, 2010).  Rejected ones leave the forest, whose shadows
 all stay as a yardstick, and rounds go on while a feature is undecided.
 
-The permutation is distributed: rows are numbered once by id and once per
-round by a seeded hash, and shadow values are joined across the two
-numberings.  All shadow columns move as one block per round, so one sort per
-round permutes them all; every shadow is still independent of the label.
+In a large table, rows with equal bins and label are merged into weighted ones
+(see ``operators.merged``), so a round's work hardly grows with the table.  The
+permutation still moves every row: all rows are laid out twice, once by id and
+once per round by a seeded hash, each merged row taking as many places as it
+stands for, and a place's shadow values come from the second order.  All shadow columns move as one block, so one sort per round permutes
+them all; every shadow is still independent of the label.
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabshift.operators.ordering import with_ordinal
+from tabshift.operators.merged import spread, training_rows
+from tabshift.operators.ordering import with_running_sum
 
 
 def _binomial_tail(hits: int, rounds: int, upper: bool) -> float:
@@ -33,9 +36,9 @@ def _binomial_tail(hits: int, rounds: int, upper: bool) -> float:
     return sum(math.comb(rounds, k) for k in ks) / 2.0 ** rounds
 
 
-def class_weights(df: DataFrame, label: str, weight_col: str = "__w") -> DataFrame:
-    """Add balanced class weights n / (classes * n_class)."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+def class_weights(df: DataFrame, label: str, rows_col: str, weight_col: str = "__w") -> DataFrame:
+    """Add balanced class weights n / (classes * n_class); ``rows_col`` says how many rows each one stands for."""
+    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.sum(rows_col).alias("n")).collect()}
     total = sum(counts.values())
     expr = None
     for cls, n in counts.items():
@@ -44,6 +47,16 @@ def class_weights(df: DataFrame, label: str, weight_col: str = "__w") -> DataFra
     return df.withColumn(weight_col, expr)
 
 
+def _laid_out(rows: DataFrame, order: Sequence[Column | str], size: int, name: str) -> DataFrame:
+    """The places of each merged row in ``order``, from ``<name>_low`` up to ``<name>_high``, cut into blocks of ``size``."""
+    start, end = F.col("__start").cast("long"), F.col("__start").cast("long") + F.col("weight")
+    blocks = F.explode(F.sequence(F.floor(start / size), F.floor((end - 1) / size)))
+    cut = with_running_sum(rows, order, {"__start": "weight"}).withColumn(f"{name}_block", blocks)
+    block = F.col(f"{name}_block")
+    return cut.withColumns({f"{name}_low": F.greatest(start, block * size),
+                            f"{name}_high": F.least(end, (block + 1) * size)}).drop("__start", "weight", "part")
+
+
 def decide(hits: int, rounds: int, level: float) -> str:
     """Whether that many hits are too many, or too few, for a fair coin."""
     if _binomial_tail(hits, rounds, upper=True) < level:
@@ -60,9 +73,12 @@ def boruta(df: DataFrame, id_col: str, label: str, features: Sequence[str], roun
     """
     spark = df.sparkSession
     feats = list(features)
+    bins = [f"__bin_{i}" for i in range(len(feats))]
     shadows = [f"__shadow_{i}" for i in range(len(feats))]
-    base = class_weights(df.select(id_col, label, *feats), label)
-    numbered = with_ordinal(base, [F.col(id_col)], "__i").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_rows(df, id_col, label, feats, bins).persist(StorageLevel.MEMORY_AND_DISK)
+    size = rows.agg(F.max("weight")).first()[0]
+    laid_out = class_weights(_laid_out(rows, ["part"], size, "own").withColumn(
+        "rows", F.col("own_high") - F.col("own_low")), label, "rows").persist(StorageLevel.MEMORY_AND_DISK)
     hits, played = dict.fromkeys(feats, 0), dict.fromkeys(feats, 0)
     importance = dict.fromkeys(feats, 0.0)
     decision = dict.fromkeys(feats, "tentative")
@@ -71,14 +87,18 @@ def boruta(df: DataFrame, id_col: str, label: str, features: Sequence[str], roun
         if not undecided:
             break
         kept = [f for f in feats if decision[f] != "rejected"]
-        key = F.xxhash64(F.lit(seed), F.lit(r), F.col(id_col))
-        perm = with_ordinal(base.select(id_col, *feats), [key, F.col(id_col)], "__j")
-        block = perm.select(F.col("__j"), *[F.col(f).alias(s) for f, s in zip(feats, shadows)])
-        data = numbered.join(block, numbered["__i"] == block["__j"])
-        assembled = VectorAssembler(inputCols=kept + shadows, outputCol="__x").transform(data)
+        key = F.xxhash64(F.lit(seed), F.lit(r), F.col("part"))
+        block = _laid_out(rows, [key, "part"], size, "other").drop(label).withColumnsRenamed(dict(zip(bins, shadows)))
+        shared = F.least("own_high", "other_high") - F.greatest("own_low", "other_low")
+        data = laid_out.join(block, F.col("own_block") == F.col("other_block")).withColumn("shared", shared).filter("shared > 0")
+        data = spread(data.withColumn("__w", F.col("__w") * F.col("shared")), "own_block", "own_low", "other_low")
+        kept_bins = [b for f, b in zip(feats, bins) if f in kept]
+        assembled = VectorAssembler(inputCols=kept_bins + shadows, outputCol="__x").transform(data).select(
+            label, "__w", "__x").persist(StorageLevel.MEMORY_AND_DISK)
         forest = RandomForestClassifier(labelCol=label, featuresCol="__x", weightCol="__w",
                                         numTrees=num_trees, maxDepth=max_depth, seed=seed + r,
                                         featureSubsetStrategy="sqrt").fit(assembled)
+        assembled.unpersist()
         found = forest.featureImportances.toArray()
         best_shadow = max(found[len(kept):])
         for f, value in zip(kept, found):
@@ -87,7 +107,8 @@ def boruta(df: DataFrame, id_col: str, label: str, features: Sequence[str], roun
                 importance[f] += float(value)
                 hits[f] += int(value > best_shadow)
                 decision[f] = decide(hits[f], played[f], alpha / len(feats))
-    numbered.unpersist()
-    rows = [(f, hits[f], played[f], importance[f] / max(1, played[f]), decision[f]) for f in feats]
-    return spark.createDataFrame(rows, "feature string, hits int, rounds int, mean_importance double, "
+    laid_out.unpersist()
+    rows.unpersist()
+    report = [(f, hits[f], played[f], importance[f] / max(1, played[f]), decision[f]) for f in feats]
+    return spark.createDataFrame(report, "feature string, hits int, rounds int, mean_importance double, "
                                        "decision string")

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from test_merged import sample_rows
+from tabshift.operators import merged, selection
 from tabshift.operators.selection import boruta, decide
 from tabshift.plans.survival import boruta_feature_selection
 from tabshift.sources.tables import SURVIVAL_FEATURES
@@ -34,3 +36,13 @@ def test_survival_features_are_decided(spark):
         assert r["decision"] == decide(r["hits"], r["rounds"], 0.05 / 6)
         assert r["decision"] != "tentative" or r["rounds"] == 50
     assert found["sex_int"]["decision"] == "confirmed"
+
+
+def test_shadows_are_a_permutation(spark, monkeypatch):
+    monkeypatch.setattr(merged, "MERGED_ROWS", 100)
+    rows = merged.merge_rows(sample_rows(spark, 2000), ["a", "y"])
+    size = rows.agg(F.max("weight")).first()[0]
+    own = selection._laid_out(rows, ["part"], size, "own").toPandas().sort_values("own_low")
+    assert own.own_low.iloc[0] == 0 and own.own_high.iloc[-1] == 2000
+    assert (own.own_low.to_numpy()[1:] == own.own_high.to_numpy()[:-1]).all()
+    assert (own.own_low // size == (own.own_high - 1) // size).all()
