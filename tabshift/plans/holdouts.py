@@ -25,7 +25,8 @@ def compare_holdouts(marked: DataFrame, fraction: float = 0.10, seed: int = 42,
     ``high_fare_share`` is the holdout's share of fares above the median of all.
     """
     checkpoint_dir(marked.sparkSession)
-    marked = with_sex_indicator(marked).checkpoint()
+    # Each passenger is copied once per holdout, so only what the models need is kept.
+    marked = with_sex_indicator(marked).select("passenger_id", "is_test", "survived", *SURVIVAL_FEATURES).checkpoint()
     known = marked.filter("is_test = 0").select("passenger_id").join(
         origin_scores(marked, candidates).scores.select("passenger_id", "test_score"), "passenger_id").checkpoint()
     # Each order ends with the rows to hold out.
